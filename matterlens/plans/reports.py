@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from matterlens.config import AS_OF
-from matterlens.operators import cleaning, dashboard, kpis
+from matterlens.operators import cleaning, dashboard, kpis, profiling, quality
 from matterlens.sources.extract import Extract
 
 
@@ -166,6 +166,164 @@ def records_aging(spark: SparkSession, source_dir: str, extract: Extract | None
     return dashboard.records_aging(_x(spark, source_dir, extract, as_of).medical_records, as_of)
 
 
+# ---------------------------------------------------------------- audits (raw tables)
+
+def _tables(x: Extract) -> dict[str, DataFrame]:
+    from matterlens.schema import TABLES
+
+    return {t: x.raw(t) for t in TABLES}
+
+
+def table_row_counts(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Row count of every raw table after a load."""
+    return quality.table_row_counts(_tables(_x(spark, source_dir, extract)))
+
+
+def validate_constraints(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Batch check of primary-key, not-null and foreign-key rules over the raw tables."""
+    return quality.validate_constraints(_tables(_x(spark, source_dir, extract)))
+
+
+def duplicate_clients(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Identity keys held by more than one raw client row, with the record to keep."""
+    return quality.duplicate_clients(_x(spark, source_dir, extract).claimants)
+
+
+def duplicate_summary(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Raw client rows, distinct identities and duplicate rows."""
+    return quality.duplicate_summary(_x(spark, source_dir, extract).claimants)
+
+
+def missing_documents_worklist(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Open matters with missing or pending documents, for follow-up."""
+    x = _x(spark, source_dir, extract)
+    return quality.missing_documents_worklist(x.matters, x.case_documents)
+
+
+def document_completeness(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Share of requested documents received, per document type."""
+    return quality.document_completeness(_x(spark, source_dir, extract).case_documents)
+
+
+def negative_settlements(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Raw matters whose settlement amount is negative."""
+    return quality.negative_settlements(_x(spark, source_dir, extract).matters)
+
+
+def negative_stage_days(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Raw matters whose days in stage is negative."""
+    return quality.negative_stage_days(_x(spark, source_dir, extract).matters)
+
+
+def status_amount_mismatch(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Settled matters without an amount and amounts on matters not settled."""
+    return quality.status_amount_mismatch(_x(spark, source_dir, extract).matters)
+
+
+def closed_before_opened(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Raw matters closed before they were opened."""
+    return quality.closed_before_opened(_x(spark, source_dir, extract).matters)
+
+
+def client_null_audit(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """NULL counts on client contact and marketing fields."""
+    return quality.client_null_audit(_x(spark, source_dir, extract).claimants)
+
+
+def orphan_check(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Child rows whose parent key is missing."""
+    x = _x(spark, source_dir, extract)
+    return quality.orphan_check(x.claimants, x.matters, x.activities, x.settlements)
+
+
+def quality_scorecard(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """One-row summary of the main raw data-quality counts."""
+    x = _x(spark, source_dir, extract)
+    return quality.quality_scorecard(x.claimants, x.matters)
+
+
+def integrity_scorecard(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Dashboard integrity tile values from raw clients and matters."""
+    x = _x(spark, source_dir, extract)
+    return quality.integrity_scorecard(x.claimants, x.matters)
+
+
+def issue_summary(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Six issue counts with severity and an overall data-quality score."""
+    x = _x(spark, source_dir, extract)
+    return quality.issue_summary(x.claimants, x.matters)
+
+
+def null_rate_alerts(spark: SparkSession, source_dir: str, extract: Extract | None = None, table: str = "matters",
+                     columns: tuple[str, ...] | None = None, threshold: int = 5) -> DataFrame:
+    """Required columns of a raw table that are more than ``threshold`` percent NULL."""
+    from matterlens.config import MATTERS_REQUIRED_COLUMNS
+
+    cols = columns if columns is not None else MATTERS_REQUIRED_COLUMNS
+    return quality.null_rate_alerts(_x(spark, source_dir, extract).raw(table), cols, threshold)
+
+
+def reconcile_case_rollups(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Matters whose stored document count or last-activity date disagrees with the child tables."""
+    x = _x(spark, source_dir, extract)
+    return quality.reconcile_case_rollups(x.matters, x.case_documents, x.activities)
+
+
+def reconcile_settlements(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Settlement rows or settled matters whose money does not add up."""
+    x = _x(spark, source_dir, extract)
+    return quality.reconcile_settlements(x.matters, x.settlements)
+
+
+def duplicate_client_rate(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Share of raw client rows that are duplicates, overall and per intake month."""
+    return quality.duplicate_client_rate(_x(spark, source_dir, extract).claimants)
+
+
+# ---------------------------------------------------------------- profiles and chart datasets
+
+def portfolio_profile(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """One-row profile of the cleaned portfolio."""
+    x = _x(spark, source_dir, extract)
+    return profiling.portfolio_profile(x.clean_matters, x.clients)
+
+
+def monthly_counts(spark: SparkSession, source_dir: str, extract: Extract | None = None, table: str = "matters",
+                   date_col: str = "date_opened", keys: tuple[str, ...] = ("case_type",)) -> DataFrame:
+    """Dense monthly row counts per key of a cleaned table, empty months as zero."""
+    x = _x(spark, source_dir, extract)
+    df = {"matters": x.clean_matters, "claimants": x.clients}.get(table)
+    if df is None:
+        df = x.raw(table)
+    return profiling.monthly_counts(df, date_col, keys)
+
+
+def completion_vs_firm_average(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Completion rate per case type against the pooled firm rate."""
+    return profiling.completion_vs_firm_average(_x(spark, source_dir, extract).clean_matters)
+
+
+def cycle_time_histogram(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Forty-bin histogram of days to close, trimmed at the 99th percentile."""
+    return profiling.cycle_time_histogram(_x(spark, source_dir, extract).clean_matters)
+
+
+def manager_completion(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Completion per manager id as seen from the matters."""
+    x = _x(spark, source_dir, extract)
+    return profiling.manager_completion(x.clean_matters, x.case_managers)
+
+
+def open_stage_profile(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Open matters and mean days in stage for the seven working stages."""
+    return profiling.open_stage_profile(_x(spark, source_dir, extract).clean_matters)
+
+
+def status_distribution(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Count and share of matters per case status."""
+    return profiling.status_distribution(_x(spark, source_dir, extract).clean_matters)
+
+
 # Reference SQL of the reports above, over the raw tables as views.
 REFERENCE_SQL: dict[str, str] = {
     "client_crosswalk": cleaning.CLIENT_CROSSWALK_SQL,
@@ -194,4 +352,30 @@ REFERENCE_SQL: dict[str, str] = {
     "capacity_gap": dashboard.CAPACITY_GAP_SQL,
     "stage_bottleneck": dashboard.STAGE_BOTTLENECK_SQL,
     "records_aging": dashboard.RECORDS_AGING_SQL,
+    "table_row_counts": quality.TABLE_ROW_COUNTS_SQL,
+    "validate_constraints": quality.VALIDATE_CONSTRAINTS_SQL,
+    "duplicate_clients": quality.DUPLICATE_CLIENTS_SQL,
+    "duplicate_summary": quality.DUPLICATE_SUMMARY_SQL,
+    "missing_documents_worklist": quality.MISSING_DOCUMENTS_WORKLIST_SQL,
+    "document_completeness": quality.DOCUMENT_COMPLETENESS_SQL,
+    "negative_settlements": quality.NEGATIVE_SETTLEMENTS_SQL,
+    "negative_stage_days": quality.NEGATIVE_STAGE_DAYS_SQL,
+    "status_amount_mismatch": quality.STATUS_AMOUNT_MISMATCH_SQL,
+    "closed_before_opened": quality.CLOSED_BEFORE_OPENED_SQL,
+    "client_null_audit": quality.CLIENT_NULL_AUDIT_SQL,
+    "orphan_check": quality.ORPHAN_CHECK_SQL,
+    "quality_scorecard": quality.QUALITY_SCORECARD_SQL,
+    "integrity_scorecard": quality.INTEGRITY_SCORECARD_SQL,
+    "issue_summary": quality.ISSUE_SUMMARY_SQL,
+    "null_rate_alerts": quality.NULL_RATE_ALERTS_SQL,
+    "reconcile_case_rollups": quality.RECONCILE_CASE_ROLLUPS_SQL,
+    "reconcile_settlements": quality.RECONCILE_SETTLEMENTS_SQL,
+    "duplicate_client_rate": quality.DUPLICATE_CLIENT_RATE_SQL,
+    "portfolio_profile": profiling.PORTFOLIO_PROFILE_SQL,
+    "monthly_counts": profiling.MONTHLY_COUNTS_SQL,
+    "completion_vs_firm_average": profiling.COMPLETION_VS_FIRM_AVERAGE_SQL,
+    "cycle_time_histogram": profiling.CYCLE_TIME_HISTOGRAM_SQL,
+    "manager_completion": profiling.MANAGER_COMPLETION_SQL,
+    "open_stage_profile": profiling.OPEN_STAGE_PROFILE_SQL,
+    "status_distribution": profiling.STATUS_DISTRIBUTION_SQL,
 }
