@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from matterlens.config import AS_OF
-from matterlens.operators import cleaning, dashboard, kpis, profiling, quality
+from matterlens.operators import cleaning, dashboard, kpis, pipeline, profiling, quality
 from matterlens.sources.extract import Extract
 
 
@@ -324,6 +324,108 @@ def status_distribution(spark: SparkSession, source_dir: str, extract: Extract |
     return profiling.status_distribution(_x(spark, source_dir, extract).clean_matters)
 
 
+# ---------------------------------------------------------------- pipeline metrics
+
+def slice_cases(spark: SparkSession, source_dir: str, extract: Extract | None = None, **filters) -> DataFrame:
+    """Cleaned matters filtered by the dashboard slicers (intake range, type, status, state, staff, stage)."""
+    return pipeline.slice_cases(_x(spark, source_dir, extract).clean_matters, **filters)
+
+
+def inactive_case_rate(spark: SparkSession, source_dir: str, extract: Extract | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Share of open matters idle beyond 30, 60 and 90 days."""
+    return pipeline.inactive_case_rate(_x(spark, source_dir, extract, as_of).clean_matters, as_of)
+
+
+def inactivity_by_stage(spark: SparkSession, source_dir: str, extract: Extract | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Open matters by stage and inactivity bucket, marking the stage with most stalled matters."""
+    return pipeline.inactivity_by_stage(_x(spark, source_dir, extract, as_of).clean_matters, as_of)
+
+
+def missing_document_rate(spark: SparkSession, source_dir: str, extract: Extract | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Missing documents per open matter and the share of unresolved document requests."""
+    x = _x(spark, source_dir, extract, as_of)
+    return pipeline.missing_document_rate(x.clean_matters, x.case_documents, as_of)
+
+
+def expected_case_value_total(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Firm-wide expected value of the open pipeline."""
+    return pipeline.expected_case_value_total(_x(spark, source_dir, extract).clean_matters)
+
+
+def funnel_summary(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Headline funnel figures: active workup, end-to-end conversion, largest drop and matters lost."""
+    return pipeline.funnel_summary(_x(spark, source_dir, extract).clean_matters)
+
+
+def stage_sla_status(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Per working stage: mean days in stage against target, and SLA compliance below 80%."""
+    return pipeline.stage_sla_status(_x(spark, source_dir, extract).clean_matters)
+
+
+def capacity_summary(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Firm-wide manager load: average open caseload and managers over capacity."""
+    x = _x(spark, source_dir, extract)
+    return pipeline.capacity_summary(x.case_managers, x.clean_matters)
+
+
+def open_case_worklist(spark: SparkSession, source_dir: str, extract: Extract | None = None, as_of: dt.date = AS_OF,
+                       stalled_only: bool = False) -> DataFrame:
+    """One row per open matter with everything a case manager needs to act on it."""
+    x = _x(spark, source_dir, extract, as_of)
+    return pipeline.open_case_worklist(x.clean_matters, x.clients, x.case_managers, as_of, stalled_only)
+
+
+def quality_settlement_lift(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """How much more high-quality case files settle for."""
+    x = _x(spark, source_dir, extract)
+    return pipeline.quality_settlement_lift(x.clean_matters, x.settlements)
+
+
+def settlement_trend_line(spark: SparkSession, source_dir: str, extract: Extract | None = None, z: float = 1.96) -> DataFrame:
+    """Least-squares line of settlement amount on communication count with a 95% band."""
+    x = _x(spark, source_dir, extract)
+    return pipeline.settlement_trend_line(dashboard.settlement_vs_quality(x.clean_matters, x.settlements), z)
+
+
+def collapse_small_segments(spark: SparkSession, source_dir: str, extract: Extract | None = None,
+                            column: str = "case_type", max_segments: int = 5, min_share: float = 3.0) -> DataFrame:
+    """Fold small segments of a breakdown of cleaned matters into 'Other' for charting."""
+    return pipeline.collapse_small_segments(_x(spark, source_dir, extract).clean_matters, column, max_segments, min_share)
+
+
+def settlement_economics(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Where settlement money goes, by case type and firm-wide."""
+    x = _x(spark, source_dir, extract)
+    return pipeline.settlement_economics(x.clean_matters, x.settlements)
+
+
+def monthly_settlement_trend(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Settled count and value per month with month-over-month growth."""
+    return pipeline.monthly_settlement_trend(_x(spark, source_dir, extract).settlements)
+
+
+def workup_cycle_time(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Days from opening to workup completion per case type, counting undated completions as censored."""
+    return pipeline.workup_cycle_time(_x(spark, source_dir, extract).clean_matters)
+
+
+def records_followup_queue(spark: SparkSession, source_dir: str, extract: Extract | None = None, as_of: dt.date = AS_OF,
+                           min_days: int = 21) -> DataFrame:
+    """Outstanding medical-record requests older than three weeks, with the responsible manager."""
+    x = _x(spark, source_dir, extract, as_of)
+    return pipeline.records_followup_queue(x.medical_records, x.clean_matters, as_of, min_days)
+
+
+def slowest_providers(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """The ten providers that take longest to return medical records."""
+    return pipeline.slowest_providers(_x(spark, source_dir, extract).medical_records)
+
+
+def mix_adjusted_completion(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Each manager's completion rate against the rate expected from their mix of case types."""
+    return pipeline.mix_adjusted_completion(_x(spark, source_dir, extract).clean_matters)
+
+
 # Reference SQL of the reports above, over the raw tables as views.
 REFERENCE_SQL: dict[str, str] = {
     "client_crosswalk": cleaning.CLIENT_CROSSWALK_SQL,
@@ -378,4 +480,22 @@ REFERENCE_SQL: dict[str, str] = {
     "manager_completion": profiling.MANAGER_COMPLETION_SQL,
     "open_stage_profile": profiling.OPEN_STAGE_PROFILE_SQL,
     "status_distribution": profiling.STATUS_DISTRIBUTION_SQL,
+    "slice_cases": cleaning.CLEAN_MATTERS_SQL,
+    "inactive_case_rate": pipeline.INACTIVE_CASE_RATE_SQL,
+    "inactivity_by_stage": pipeline.INACTIVITY_BY_STAGE_SQL,
+    "missing_document_rate": pipeline.MISSING_DOCUMENT_RATE_SQL,
+    "expected_case_value_total": pipeline.EXPECTED_CASE_VALUE_TOTAL_SQL,
+    "funnel_summary": pipeline.FUNNEL_SUMMARY_SQL,
+    "stage_sla_status": pipeline.STAGE_SLA_STATUS_SQL,
+    "capacity_summary": pipeline.CAPACITY_SUMMARY_SQL,
+    "open_case_worklist": pipeline.OPEN_CASE_WORKLIST_SQL,
+    "quality_settlement_lift": pipeline.QUALITY_SETTLEMENT_LIFT_SQL,
+    "settlement_trend_line": pipeline.SETTLEMENT_TREND_LINE_SQL,
+    "collapse_small_segments": pipeline.COLLAPSE_SMALL_SEGMENTS_SQL,
+    "settlement_economics": pipeline.SETTLEMENT_ECONOMICS_SQL,
+    "monthly_settlement_trend": pipeline.MONTHLY_SETTLEMENT_TREND_SQL,
+    "workup_cycle_time": pipeline.WORKUP_CYCLE_TIME_SQL,
+    "records_followup_queue": pipeline.RECORDS_FOLLOWUP_QUEUE_SQL,
+    "slowest_providers": pipeline.SLOWEST_PROVIDERS_SQL,
+    "mix_adjusted_completion": pipeline.MIX_ADJUSTED_COMPLETION_SQL,
 }
