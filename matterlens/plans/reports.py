@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from matterlens.config import AS_OF
-from matterlens.operators import cleaning, dashboard, kpis, pipeline, profiling, quality
+from matterlens.operators import cleaning, dashboard, forecast, kpis, pipeline, profiling, quality
+from matterlens.plans.output import output_dir
+from matterlens.sources.extract import write_table
 from matterlens.sources.extract import Extract
 
 
@@ -426,6 +428,53 @@ def mix_adjusted_completion(spark: SparkSession, source_dir: str, extract: Extra
     return pipeline.mix_adjusted_completion(_x(spark, source_dir, extract).clean_matters)
 
 
+# ---------------------------------------------------------------- demand forecast
+
+def demand_history(spark: SparkSession, source_dir: str, extract: Extract | None = None, key: str = "case_type") -> DataFrame:
+    """Trimmed monthly new-matter series: 'All' and one per value of ``key``."""
+    return forecast.demand_history(_x(spark, source_dir, extract).clean_matters, key)
+
+
+def fit_seasonal_ridge(spark: SparkSession, source_dir: str, extract: Extract | None = None,
+                       key: str = "case_type", alpha: float = forecast.ALPHA) -> DataFrame:
+    """Trend and month-of-year ridge coefficients for every monthly demand series."""
+    return forecast.fit_seasonal_ridge(demand_history(spark, source_dir, extract, key), alpha).orderBy(
+        "series", "month_of_year")
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str, extract: Extract | None = None,
+                      key: str = "case_type", holdout: int = forecast.HOLDOUT) -> DataFrame:
+    """Hold-out error of the seasonal ridge forecast for every demand series."""
+    return forecast.forecast_backtest(demand_history(spark, source_dir, extract, key), holdout)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, extract: Extract | None = None, key: str = "case_type",
+                    horizon: int = forecast.HORIZON, out_dir: str | None = None) -> DataFrame:
+    """Six-month new-matter forecast with an 80% band for the firm and each ``key`` value.
+
+    Writes the forecast and the per-series back-test under ``out_dir`` (by
+    default a folder beside the session's checkpoints), replacing earlier
+    output, and returns the stored forecast.
+    """
+    history = demand_history(spark, source_dir, extract, key).checkpoint()
+    backtest = forecast.forecast_backtest(history)
+    target = output_dir(spark, out_dir, "demand_forecast")
+    write_table(backtest, f"{target}/forecast_backtest")
+    stored_backtest = spark.read.parquet(f"{target}/forecast_backtest")
+    write_table(forecast.forecast_demand(history, stored_backtest, horizon), f"{target}/demand_forecast")
+    return spark.read.parquet(f"{target}/demand_forecast").orderBy("series", "month")
+
+
+def forecast_summary(spark: SparkSession, source_dir: str, extract: Extract | None = None,
+                     as_of: dt.date = AS_OF) -> DataFrame:
+    """Headline demand figures: six-month forecast, back-test error and intake against completions."""
+    x = _x(spark, source_dir, extract, as_of)
+    history = forecast.demand_history(x.clean_matters).checkpoint()
+    backtest = forecast.forecast_backtest(history)
+    unrounded = forecast.forecast_demand(history, backtest, digits=None)
+    return forecast.forecast_summary(unrounded, backtest, x.clients, x.clean_matters, as_of)
+
+
 # Reference SQL of the reports above, over the raw tables as views.
 REFERENCE_SQL: dict[str, str] = {
     "client_crosswalk": cleaning.CLIENT_CROSSWALK_SQL,
