@@ -75,3 +75,30 @@ def bucketed_row_number(
     local = b.withColumn("_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
     joined = null_safe_join(local, offsets, keys)
     return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("int")).drop("_bucket", "_local", "_offset")
+
+
+def bucketed_running_sum(
+    df: DataFrame,
+    partition_by: list[str],
+    order_by: list[Column],
+    bucket: Column,
+    columns: list[str],
+    suffix: str = "_cum",
+) -> DataFrame:
+    """Running sums of ``columns`` over ``partition_by`` in ``order_by`` order, per bucket.
+
+    Like :func:`bucketed_row_number`, ``bucket`` must not decrease along the
+    ordering.  Sums run inside each bucket and are shifted by the totals of
+    the earlier buckets, so no task holds more than one bucket.  Rows that tie
+    in ``order_by`` get different running sums; aggregate ties first.
+    """
+    b = df.withColumn("_bucket", bucket)
+    keys = [*partition_by, "_bucket"]
+    totals = b.groupBy(*keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
+    before = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in columns])
+    inside = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = b.select("*", *[F.sum(c).over(inside).alias(f"_l_{c}") for c in columns])
+    joined = null_safe_join(local, offsets, keys)
+    return joined.select(
+        *df.columns, *[(F.col(f"_l_{c}") + F.col(f"_o_{c}")).alias(f"{c}{suffix}") for c in columns])

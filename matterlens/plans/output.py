@@ -3,7 +3,8 @@
 Jobs write under an explicit ``out_dir`` when one is given.  Otherwise they
 write under the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
 which every executor can reach.  Only a local-mode session without that
-setting gets a fresh folder of its own under the system temporary directory.
+setting falls back to one folder under the system temporary directory, so
+that separate local sessions find each other's stored runs.
 """
 
 from __future__ import annotations
@@ -15,16 +16,26 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh local folder only in local mode."""
+    """The session's shared checkpoint root, making sure checkpoints can be taken.
+
+    This is ``spark.checkpoint.dir`` when configured, else the folder given to
+    ``setCheckpointDir`` (Spark adds a per-application subfolder below it).
+    Only a local-mode session with neither falls back to a local folder.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured
     if current:
-        return current
+        return os.path.dirname(current.rstrip("/"))
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="matterlens-checkpoints-")
+    path = os.path.join(tempfile.gettempdir(), "matterlens-local")
     sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+    return path
 
 
 def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matterlens.config import AS_OF
 from matterlens.operators import cleaning, dashboard, forecast, kpis, pipeline, profiling, quality
-from matterlens.plans.output import output_dir
+from matterlens.plans.output import checkpoint_dir, output_dir
 from matterlens.sources.extract import write_table
 from matterlens.sources.extract import Extract
 
@@ -456,6 +456,7 @@ def demand_forecast(spark: SparkSession, source_dir: str, extract: Extract | Non
     default a folder beside the session's checkpoints), replacing earlier
     output, and returns the stored forecast.
     """
+    checkpoint_dir(spark)
     history = demand_history(spark, source_dir, extract, key).checkpoint()
     backtest = forecast.forecast_backtest(history)
     target = output_dir(spark, out_dir, "demand_forecast")
@@ -469,6 +470,7 @@ def forecast_summary(spark: SparkSession, source_dir: str, extract: Extract | No
                      as_of: dt.date = AS_OF) -> DataFrame:
     """Headline demand figures: six-month forecast, back-test error and intake against completions."""
     x = _x(spark, source_dir, extract, as_of)
+    checkpoint_dir(spark)
     history = forecast.demand_history(x.clean_matters).checkpoint()
     backtest = forecast.forecast_backtest(history)
     unrounded = forecast.forecast_demand(history, backtest, digits=None)
