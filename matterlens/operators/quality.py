@@ -365,7 +365,7 @@ orphans AS (
 
 ORPHAN_CHECK_SQL = f"WITH {_ORPHANS_SQL} SELECT check_name, CAST(violations AS BIGINT) AS violations FROM orphans"
 
-_ISSUE_COUNTS_SQL = f"""
+ISSUE_COUNTS_SQL = f"""
 ic AS (
   SELECT c.*, m.*, c.clients - c.identities AS duplicate_clients FROM
     (SELECT count(*) AS clients, count(DISTINCT {_AKEY}) AS identities,
@@ -378,12 +378,12 @@ ic AS (
      FROM matters) m
 )"""
 
-QUALITY_SCORECARD_SQL = f"""WITH {_ISSUE_COUNTS_SQL}, {_ORPHANS_SQL}
+QUALITY_SCORECARD_SQL = f"""WITH {ISSUE_COUNTS_SQL}, {_ORPHANS_SQL}
 SELECT duplicate_clients, negative_settlements, negative_days_in_stage AS negative_days, missing_emails,
        (SELECT CAST(violations AS BIGINT) FROM orphans WHERE check_name = 'cases_orphan_client') AS orphan_cases
 FROM ic"""
 
-INTEGRITY_SCORECARD_SQL = f"""WITH {_ISSUE_COUNTS_SQL}
+INTEGRITY_SCORECARD_SQL = f"""WITH {ISSUE_COUNTS_SQL}
 SELECT {sql_ratio('missing_emails', 'clients', 2, 100)} AS pct_clients_missing_email,
        {sql_ratio('missing_referral', 'clients', 2, 100)} AS pct_clients_missing_referral,
        negative_settlements, negative_days_in_stage, settled_without_amount
@@ -393,7 +393,7 @@ _ISSUE_ROWS_SQL = " UNION ALL ".join(
     f"SELECT '{issue}' AS issue, '{sev}' AS severity, CAST({issue} AS BIGINT) AS n, clients + cases AS r FROM ic"
     for issue, sev in ISSUES)
 
-ISSUE_SUMMARY_SQL = f"""WITH {_ISSUE_COUNTS_SQL}, rows_ AS ({_ISSUE_ROWS_SQL})
+ISSUE_SUMMARY_SQL = f"""WITH {ISSUE_COUNTS_SQL}, rows_ AS ({_ISSUE_ROWS_SQL})
 SELECT issue, severity, n, {sql_ratio('r - sum(n) OVER ()', 'r', 1, 100)} AS quality_score FROM rows_"""
 
 NULL_RATE_ALERTS_SQL = " UNION ALL ".join(

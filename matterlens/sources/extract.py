@@ -60,6 +60,8 @@ def _read_csv(spark: SparkSession, path: str, table: str, expected: T.StructType
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return df.select(*expected.fieldNames())
@@ -87,7 +89,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        # Spark's CSV writer trims values by default; padded text is data here.
+        writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+            "ignoreTrailingWhiteSpace", False).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -130,6 +134,11 @@ class Extract:
     attorneys = property(lambda self: self.raw("attorneys"))
     case_managers = property(lambda self: self.raw("case_managers"))
 
+    def use_cleaned(self, clean_matters: DataFrame, clients: DataFrame) -> None:
+        """Serve stored cleaned tables instead of cleaning the raw ones again."""
+        self.__dict__["clean_matters"] = clean_matters
+        self.__dict__["clients"] = clients
+
     @cached_property
     def clean_matters(self) -> DataFrame:
         from matterlens.operators.cleaning import clean_matters
