@@ -13,7 +13,7 @@ import inspect
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matterlens.config import AS_OF
@@ -70,6 +70,22 @@ def quality_audit_snapshot(spark: SparkSession, source_dir: str, extract: Extrac
         F.col("snapshot_date").cast("date"), "issue", "severity", F.col("n").cast("bigint")).orderBy("issue")
 
 
+def issue_trend(spark: SparkSession, source_dir: str, extract: Extract | None = None, out_dir: str | None = None,
+                snapshot_date: dt.date = AS_OF) -> DataFrame:
+    """Issue counts across every stored audit snapshot, with the change since the previous snapshot.
+
+    Stores this extract's snapshot first (replacing only its date), then reads
+    the whole history.  The window runs per issue over snapshot dates, so each
+    task holds one issue's history.
+    """
+    quality_audit_snapshot(spark, source_dir, extract, out_dir, snapshot_date)
+    history = spark.read.parquet(output_dir(spark, out_dir, "quality_audit_snapshot")).select(
+        F.col("snapshot_date").cast("date"), "issue", "severity", F.col("n").cast("bigint"))
+    prev = F.lag("n").over(Window.partitionBy("issue").orderBy("snapshot_date"))
+    return history.select("snapshot_date", "issue", "severity", "n", prev.alias("previous_n")).withColumn(
+        "change", F.col("n") - F.col("previous_n")).orderBy("snapshot_date", "issue")
+
+
 def _refreshed_reports() -> dict[str, Callable[..., DataFrame]]:
     """Every KPI, dashboard, audit, profile and pipeline report; trained and forecast jobs are left out."""
     names = [

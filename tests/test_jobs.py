@@ -99,3 +99,15 @@ def test_refresh_stores_and_exposes_every_report(spark, scratch):
     shutil.rmtree(os.path.join(scratch, "workup_funnel"))
     rerun = {r["report_name"]: r["row_count"] for r in refresh.refresh_reports(spark, SMALL, out_dir=scratch).collect()}
     assert rerun == counts
+
+
+def test_issue_trend_reads_the_whole_history(spark, scratch):
+    earlier = dt.date(2025, 5, 31)
+    refresh.quality_audit_snapshot(spark, ODD, out_dir=scratch, snapshot_date=earlier)
+    trend = refresh.issue_trend(spark, SMALL, out_dir=scratch).collect()
+    assert len(trend) == 12
+    by = {(r["snapshot_date"], r["issue"]): r for r in trend}
+    for issue, _ in refresh.quality.ISSUES:
+        old, new = by[(earlier, issue)], by[(dt.date(2025, 6, 30), issue)]
+        assert old["previous_n"] is None and new["previous_n"] == old["n"]
+        assert new["change"] == new["n"] - old["n"]
