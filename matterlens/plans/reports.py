@@ -431,8 +431,15 @@ def mix_adjusted_completion(spark: SparkSession, source_dir: str, extract: Extra
 # ---------------------------------------------------------------- demand forecast
 
 def demand_history(spark: SparkSession, source_dir: str, extract: Extract | None = None, key: str = "case_type") -> DataFrame:
-    """Trimmed monthly new-matter series: 'All' and one per value of ``key``."""
-    return forecast.demand_history(_x(spark, source_dir, extract).clean_matters, key)
+    """Trimmed monthly new-matter series: 'All' and one per value of ``key``.
+
+    Cleaning never changes ``case_type`` or ``date_opened`` and keeps every
+    matter once, so the series read two columns of the raw matters instead of
+    the cleaned table.  The series (months × series rows) are checkpointed, so
+    every fit and back-test reads them instead of rescanning the matters.
+    """
+    checkpoint_dir(spark)
+    return forecast.demand_history(_x(spark, source_dir, extract).matters, key).checkpoint()
 
 
 def fit_seasonal_ridge(spark: SparkSession, source_dir: str, extract: Extract | None = None,
@@ -456,8 +463,7 @@ def demand_forecast(spark: SparkSession, source_dir: str, extract: Extract | Non
     default a folder beside the session's checkpoints), replacing earlier
     output, and returns the stored forecast.
     """
-    checkpoint_dir(spark)
-    history = demand_history(spark, source_dir, extract, key).checkpoint()
+    history = demand_history(spark, source_dir, extract, key)
     backtest = forecast.forecast_backtest(history)
     target = output_dir(spark, out_dir, "demand_forecast")
     write_table(backtest, f"{target}/forecast_backtest")
@@ -470,8 +476,7 @@ def forecast_summary(spark: SparkSession, source_dir: str, extract: Extract | No
                      as_of: dt.date = AS_OF) -> DataFrame:
     """Headline demand figures: six-month forecast, back-test error and intake against completions."""
     x = _x(spark, source_dir, extract, as_of)
-    checkpoint_dir(spark)
-    history = forecast.demand_history(x.clean_matters).checkpoint()
+    history = demand_history(spark, source_dir, x)
     backtest = forecast.forecast_backtest(history)
     unrounded = forecast.forecast_demand(history, backtest, digits=None)
     return forecast.forecast_summary(unrounded, backtest, x.clients, x.clean_matters, as_of)
