@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import inspect
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -109,30 +110,39 @@ def _refreshed_reports() -> dict[str, Callable[..., DataFrame]]:
 
 
 def refresh_reports(spark: SparkSession, source_dir: str, extract: Extract | None = None, out_dir: str | None = None,
-                    as_of: dt.date = AS_OF, view_prefix: str = "") -> DataFrame:
+                    as_of: dt.date = AS_OF, view_prefix: str = "", parallel_jobs: int = 4) -> DataFrame:
     """Clean, then compute, store and expose every report for one ``as_of``.
 
     Cleaning runs first and its stored tables feed every report that reads
     cleaned data, so the refresh shares one cleaning and each report's plan
     starts from stored tables.  Audits read the raw tables.  Each report is
     written to ``<out>/<report>`` and registered as a temporary view of that
-    name.  Returns (report_name, row_count) per written report.
+    name.  Reports are small jobs, so up to ``parallel_jobs`` of them are
+    submitted at once and Spark schedules their tasks side by side.  Returns
+    (report_name, row_count) per written report.
     """
     target = output_dir(spark, out_dir, "refresh_reports")
     x = extract if extract is not None else Extract(spark, source_dir, as_of=as_of)
     clean_extract(spark, source_dir, x, f"{target}/_cleaned", as_of)
     x.use_cleaned(spark.read.parquet(f"{target}/_cleaned/matters"), spark.read.parquet(f"{target}/_cleaned/clients"))
-    stored: dict[str, DataFrame] = {}
-    counts = []
-    for name, job in _refreshed_reports().items():
+    for table in TABLES:
+        x.raw(table)
+    jobs = _refreshed_reports()
+
+    def run(name: str) -> None:
+        job = jobs[name]
         takes_as_of = "as_of" in inspect.signature(job).parameters
-        df = job(spark, source_dir, x, as_of=as_of) if takes_as_of else job(spark, source_dir, x)
-        write_table(df, f"{target}/{name}")
-        stored[name] = spark.read.parquet(f"{target}/{name}")
-        counts.append(stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("report_name"), "row_count"))
+        write_table(job(spark, source_dir, x, as_of=as_of) if takes_as_of else job(spark, source_dir, x),
+                    f"{target}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(parallel_jobs, 1)) as pool:
+        for done in [pool.submit(run, name) for name in jobs]:
+            done.result()
+    stored = {name: spark.read.parquet(f"{target}/{name}") for name in jobs}
     register_views(stored, view_prefix)
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count")
+        for name, df in stored.items()])
 
 
 # Reference SQL over the raw tables as views: the load's row counts and the
