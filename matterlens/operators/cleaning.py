@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from matterlens.config import AS_OF
 from matterlens.functions.keys import identity_key, sql_identity_key
+from matterlens.functions.frames import with_scalars
 from matterlens.functions.rounding import ratio, sql_ratio
 from matterlens.schema import CLAIMANTS, MATTERS
 
@@ -122,7 +123,7 @@ def cleaning_report(claimants: DataFrame, matters: DataFrame) -> DataFrame:
         F.count_if(F.col("days_in_stage") < 0).alias("negative_days_in_stage"),
         F.count_if(F.col("date_closed") < F.col("date_opened")).alias("closed_before_opened"),
     )
-    one = raw.crossJoin(kept).crossJoin(cases).select(
+    one = with_scalars(with_scalars(raw, kept), cases).select(
         "*",
         (F.col("clients_in") - F.col("clients_out")).alias("duplicates_removed"),
         ratio("missing_email", "clients_out", 1, 100).alias("missing_email_pct"),

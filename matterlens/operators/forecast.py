@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matterlens.config import AS_OF
+from matterlens.functions.frames import with_scalars
 
 ALL_SERIES = "All"
 
@@ -221,6 +222,6 @@ def forecast_summary(forecast_unrounded: DataFrame, backtest: DataFrame, clients
     intake = clients.where(in_window("intake_date")).agg((F.count(F.lit(1)) / F.lit(float(months))).alias("avg_intake_l12m"))
     done = matters.where(in_window("date_opened")).agg(
         (F.count_if(F.col("workup_completed") == 1) / F.lit(float(months))).alias("_done"))
-    row = demand.crossJoin(err).crossJoin(intake).crossJoin(done)
+    row = with_scalars(with_scalars(with_scalars(demand, err), intake), done)
     return row.select("demand_next_6m", "mae", "mape", "avg_intake_l12m",
                       (F.col("avg_intake_l12m") - F.col("_done")).alias("monthly_gap"))

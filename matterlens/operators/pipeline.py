@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matterlens.config import ACTIVE_WORKUP_STAGES, AS_OF, SLA_DAYS, STAGES, STALLED_DAYS
-from matterlens.functions.frames import dimension
+from matterlens.functions.frames import dimension, with_scalars
 from matterlens.functions.keys import sql_stage_number
 from matterlens.functions.rounding import (
     cents, money_mean_cents, money_units, ratio, rounded_quotient, sql_cents, sql_money_units, sql_ratio,
@@ -85,7 +85,7 @@ def missing_document_rate(matters: DataFrame, case_documents: DataFrame, as_of:
     d = case_documents.agg(
         F.count(F.lit(1)).alias("_docs"), F.count_if(unresolved).alias("_u"),
         F.count_if(unresolved & (F.datediff(F.lit(as_of), F.col("requested_date")) >= min_age_days)).alias("_u30"))
-    return m.crossJoin(d).select(
+    return with_scalars(m, d).select(
         ratio("_ms", "_mn", 2).alias("avg_missing_per_open_case"),
         ratio("_u", "_docs", 1, 100).alias("unresolved_pct"),
         ratio("_u30", "_docs", 1, 100).alias("unresolved_30d_pct"),
@@ -118,7 +118,7 @@ def funnel_summary(matters: DataFrame, stages: tuple[str, ...] = STAGES) -> Data
     )
     active = matters.agg(F.count_if(F.col("date_closed").isNull()
                                     & F.col("current_stage").isin(*ACTIVE_WORKUP_STAGES)).alias("active_workup"))
-    return active.crossJoin(f).select(
+    return with_scalars(active, f).select(
         "active_workup", ratio("_last", "_first", 1, 100).alias("end_to_end_pct"),
         F.when(F.col("_rows") >= 2, F.col("_stage")).alias("largest_drop_stage"),
         F.when(F.col("_rows") >= 2, F.col("cases_lost")).cast("bigint").alias("cases_lost"),
@@ -185,7 +185,7 @@ def quality_settlement_lift(matters: DataFrame, settlements: DataFrame) -> DataF
         F.count_if(~F.coalesce(hq, F.lit(False))).alias("_n2"))
     num = F.col("_c1").cast(_W38) * F.col("_n2").cast(_W38) - F.col("_c2").cast(_W38) * F.col("_n1").cast(_W38)
     den = F.col("_n1").cast(_W38) * F.col("_n2").cast(_W38) * F.lit(100)
-    return q.crossJoin(s).select(
+    return with_scalars(q, s).select(
         ratio("_rs", "_rn", 1, 100).alias("pct_records_received"),
         ratio("_hq", "_all", 1, 100).alias("pct_high_quality"),
         money_units("_c1", "_n1", precision=16).alias("avg_high_quality"),

@@ -30,7 +30,7 @@ def portfolio_profile(matters: DataFrame, clients: DataFrame) -> DataFrame:
     )
     c = clients.agg(F.count(F.lit(1)).alias("clients"), F.min("intake_date").alias("first_intake"),
                     F.max("intake_date").alias("last_intake"))
-    return m.crossJoin(c).select(
+    return with_scalars(m, c).select(
         "cases", "clients", "first_intake", "last_intake",
         share("_done", "cases").alias("completion_pct"),
         "open_cases",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matterlens.config import MATTERS_REQUIRED_COLUMNS, SETTLED
+from matterlens.functions.frames import with_scalars
 from matterlens.functions.keys import audit_identity_key, sql_audit_identity_key
 from matterlens.functions.rounding import ratio, sql_ratio
 from matterlens.operators.cleaning import CLEAN_TABLES_SQL, client_crosswalk
@@ -209,14 +210,14 @@ def _issue_counts(claimants: DataFrame, matters: DataFrame) -> DataFrame:
         F.count_if(F.col("date_closed") < F.col("date_opened")).alias("close_before_open"),
         F.count_if((F.col("case_status") == SETTLED) & F.col("settlement_amount").isNull()).alias("settled_without_amount"),
     )
-    return clients.crossJoin(cases).withColumn("duplicate_clients", F.col("_clients") - F.col("_identities"))
+    return with_scalars(clients, cases).withColumn("duplicate_clients", F.col("_clients") - F.col("_identities"))
 
 
 def quality_scorecard(claimants: DataFrame, matters: DataFrame) -> DataFrame:
     """One-row summary of the main raw data-quality counts."""
     counts = _issue_counts(claimants, matters)
     orphans = orphan_rows(matters, "client_id", claimants, "client_id").withColumnRenamed("violations", "orphan_cases")
-    return counts.crossJoin(orphans).select(
+    return with_scalars(counts, orphans).select(
         "duplicate_clients", "negative_settlements", F.col("negative_days_in_stage").alias("negative_days"),
         "missing_emails", "orphan_cases",
     )

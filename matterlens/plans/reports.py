@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from matterlens.config import AS_OF
-from matterlens.operators import cleaning, dashboard, forecast, kpis, pipeline, profiling, quality
+from matterlens.operators import cleaning, dashboard, forecast, kpis, outreach, pipeline, profiling, quality
 from matterlens.plans.output import checkpoint_dir, output_dir
 from matterlens.sources.extract import write_table
 from matterlens.sources.extract import Extract
@@ -423,6 +423,17 @@ def slowest_providers(spark: SparkSession, source_dir: str, extract: Extract | N
     return pipeline.slowest_providers(_x(spark, source_dir, extract).medical_records)
 
 
+def provider_turnaround_trend(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Records turnaround per provider and month of request, with the change in the median since the last month."""
+    return outreach.provider_turnaround_trend(_x(spark, source_dir, extract).medical_records)
+
+
+def call_activity_summary(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Calls, connect rate and talk time per case manager and month."""
+    x = _x(spark, source_dir, extract)
+    return outreach.call_activity_summary(x.call_logs, x.case_managers)
+
+
 def mix_adjusted_completion(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
     """Each manager's completion rate against the rate expected from their mix of case types."""
     return pipeline.mix_adjusted_completion(_x(spark, source_dir, extract).clean_matters)
@@ -553,5 +564,7 @@ REFERENCE_SQL: dict[str, str] = {
     "workup_cycle_time": pipeline.WORKUP_CYCLE_TIME_SQL,
     "records_followup_queue": pipeline.RECORDS_FOLLOWUP_QUEUE_SQL,
     "slowest_providers": pipeline.SLOWEST_PROVIDERS_SQL,
+    "provider_turnaround_trend": outreach.PROVIDER_TURNAROUND_TREND_SQL,
+    "call_activity_summary": outreach.CALL_ACTIVITY_SUMMARY_SQL,
     "mix_adjusted_completion": pipeline.MIX_ADJUSTED_COMPLETION_SQL,
 }
