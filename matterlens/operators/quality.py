@@ -93,14 +93,16 @@ def validate_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
     for name, schema in TABLES.items():
         pk = schema.fieldNames()[0]
-        df = tables[name]
-        stats = df.agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct(pk).alias("_distinct"),
-                       F.count_if(F.col(pk).isNull()).alias("_nulls"))
+        also = [c for t, c in NOT_NULL if t == name]
+        # One pass per table: row count, distinct keys and the NULL count of every required column.
+        stats = tables[name].agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct(pk).alias("_distinct"),
+                                 F.count_if(F.col(pk).isNull()).alias("_nulls"),
+                                 *[F.count_if(F.col(c).isNull()).alias(f"_nulls_{c}") for c in also])
         rows.append(tag(stats.select((F.col("_rows") - F.col("_distinct") + F.col("_nulls")).alias("violations")),
                         name, pk, "primary_key"))
         rows.append(tag(stats.select(F.col("_nulls").alias("violations")), name, pk, "not_null"))
-    for name, column in NOT_NULL:
-        rows.append(tag(tables[name].agg(F.count_if(F.col(column).isNull()).alias("violations")), name, column, "not_null"))
+        for c in also:
+            rows.append(tag(stats.select(F.col(f"_nulls_{c}").alias("violations")), name, c, "not_null"))
     for child, column, parent, key in FOREIGN_KEYS:
         rows.append(tag(orphan_rows(tables[child], column, tables[parent], key, skip_null=True), child, column, "foreign_key"))
     return _union(rows)
