@@ -11,6 +11,7 @@ D = dt.date
 
 
 def _managers(spark):
+    # Staff names, ids and provider names in this file are made up for the test.
     return spark.createDataFrame([
         ("CM-1", "Ana Reyes", "Intake", D(2020, 1, 1), 40),
         ("CM-2", "Bo Chen", "Workup Team A", D(2021, 1, 1), 30),
