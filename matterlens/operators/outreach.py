@@ -25,8 +25,10 @@ def call_activity_summary(call_logs: DataFrame, case_managers: DataFrame) -> Dat
     manager form their own group (NULL id); ids that name no manager keep a
     NULL name and team.  talk_minutes sums the durations of connected calls.
     """
+    # Copies of a call are identical rows, so a distinct over the columns read removes them with a keys-only
+    # hash aggregate (deduplicating on call_id alone keeps first() of string columns, which forces a sort).
     calls = call_logs.select("call_id", "case_manager_id", "call_date", "direction", "outcome",
-                             "duration_seconds").dropDuplicates(["call_id"])
+                             "duration_seconds").distinct()
     connected = F.col("outcome") == CONNECTED
     g = calls.groupBy("case_manager_id", F.trunc("call_date", "month").alias("call_month")).agg(
         F.count(F.lit(1)).alias("calls"),
