@@ -488,7 +488,8 @@ def forecast_summary(spark: SparkSession, source_dir: str, extract: Extract | No
     """Headline demand figures: six-month forecast, back-test error and intake against completions."""
     x = _x(spark, source_dir, extract, as_of)
     history = demand_history(spark, source_dir, x)
-    backtest = forecast.forecast_backtest(history)
+    # One row per series, read by the band of the forecast and by the error figures: fit it once.
+    backtest = forecast.forecast_backtest(history).checkpoint()
     unrounded = forecast.forecast_demand(history, backtest, digits=None)
     return forecast.forecast_summary(unrounded, backtest, x.clients, x.clean_matters, as_of)
 
