@@ -1,6 +1,5 @@
 """DataFrame helpers that keep plans distributed.
 
-* :func:`dimension` broadcasts a lookup table only after checking its size.
 * :func:`with_scalars` attaches a one-row aggregate to every row (a broadcast
   of one row, not a pairing of two large inputs).
 * :func:`bucketed_row_number` numbers rows in order without moving a whole
@@ -16,18 +15,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup table that is broadcast to every task.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    Above the limit the join falls back to a shuffle join chosen by Spark.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     """Attach the columns of a one-row DataFrame to every row of ``df``."""
     return df.join(F.broadcast(scalars), how="cross")

@@ -64,10 +64,14 @@ def dedup_clients(claimants: DataFrame) -> DataFrame:
 
 
 def remap_client_keys(child: DataFrame, crosswalk: DataFrame, column: str = "client_id") -> DataFrame:
-    """Point ``column`` of any child table at the surviving client; unknown ids pass through."""
+    """Point ``column`` of any child table at the surviving client; unknown ids pass through.
+
+    Grouping by the old id tells Spark that the join cannot add rows, so a
+    report that does not read ``column`` drops it altogether.
+    """
     changed = (
         crosswalk.where(F.col("client_id") != F.col("surviving_client_id"))
-        .select(F.col("client_id").alias("_old"), F.col("surviving_client_id").alias("_new"))
+        .groupBy(F.col("client_id").alias("_old")).agg(F.min("surviving_client_id").alias("_new"))
     )
     cols = child.columns
     joined = child.join(changed, F.col(column) == F.col("_old"), "left")

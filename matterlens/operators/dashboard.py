@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matterlens.config import AS_OF, RESOLVED_STATUSES, SETTLED, STALLED_DAYS
-from matterlens.functions.frames import dimension
 from matterlens.functions.rounding import (
     cents, money_units, ratio, rounded_quotient, sql_cents, sql_money_units, sql_ratio, sql_rounded_quotient,
 )
@@ -155,7 +154,7 @@ def team_activity_trend(activities: DataFrame, case_managers: DataFrame) -> Data
     per = activities.where(F.col("case_manager_id").isNotNull()).groupBy(
         "case_manager_id", F.trunc("activity_date", "month").alias("activity_month")
     ).agg(F.count(F.lit(1)).alias("_n"), F.sum("duration_minutes").alias("_min"))
-    joined = per.join(dimension(case_managers.select("case_manager_id", "team")), "case_manager_id")
+    joined = per.join(case_managers.select("case_manager_id", "team"), "case_manager_id")
     g = joined.groupBy("team", "activity_month").agg(F.sum("_n").cast("bigint").alias("activities"),
                                                      F.sum("_min").alias("_min"))
     return g.select("team", "activity_month", "activities", ratio("_min", 60, 1).alias("logged_hours")).orderBy(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matterlens.config import AS_OF, RECORDS_STAGES, RESOLVED_STATUSES, SETTLED, SLA_DAYS, STAGES, STALLED_DAYS
-from matterlens.functions.frames import bucketed_row_number, dimension
+from matterlens.functions.frames import bucketed_row_number
 from matterlens.functions.keys import sql_stage_number, sql_stage_values, stage_number
 from matterlens.functions.rounding import cents, money_units, ratio, sql_cents, sql_money_units, sql_ratio
 from matterlens.operators.cleaning import CLEAN_TABLES_SQL
@@ -222,7 +222,7 @@ def inactive_cases(matters: DataFrame, case_managers: DataFrame, as_of: dt.date
         matters.where(F.col("date_closed").isNull())
         .withColumn("days_inactive", idle)
         .where(F.col("days_inactive") > stalled_days)
-        .join(dimension(case_managers.select(F.col("case_manager_id").alias("assigned_case_manager"), "manager_name")),
+        .join(case_managers.select(F.col("case_manager_id").alias("assigned_case_manager"), "manager_name"),
               "assigned_case_manager")
     )
     numbered = bucketed_row_number(

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matterlens.functions.frames import dimension
 from matterlens.functions.rounding import ratio, sql_ratio
 
 # Call outcome that counts as reaching the other party.
@@ -37,7 +36,7 @@ def call_activity_summary(call_logs: DataFrame, case_managers: DataFrame) -> Dat
         F.count_if(connected).alias("connected"),
         F.coalesce(F.sum(F.when(connected, F.col("duration_seconds"))), F.lit(0)).alias("_talk"),
     )
-    staff = dimension(case_managers.select("case_manager_id", "manager_name", "team"))
+    staff = case_managers.select("case_manager_id", "manager_name", "team")
     return g.join(staff, "case_manager_id", "left").select(
         "case_manager_id", "manager_name", "team", "call_month", "calls", "inbound", "outbound", "connected",
         ratio("connected", "calls", 1, 100).alias("connect_rate_pct"),
@@ -70,7 +69,7 @@ def provider_turnaround_trend(medical_records: DataFrame) -> DataFrame:
         F.col("_p").alias("_sp")).agg(
         F.min_by("provider_name", F.struct(-F.col("_n"), F.col("provider_name"))).alias("provider_name"))
     by_provider = Window.partitionBy("_p").orderBy("request_month")
-    return g.join(dimension(spellings), F.col("_p").eqNullSafe(F.col("_sp")), "left").select(
+    return g.join(spellings, F.col("_p").eqNullSafe(F.col("_sp")), "left").select(
         "provider_name", "request_month", "received",
         ratio("_s", "received", 1).alias("avg_response_days"),
         F.col("_median").alias("median_response_days"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matterlens.config import ACTIVE_WORKUP_STAGES, AS_OF, SLA_DAYS, STAGES, STALLED_DAYS
-from matterlens.functions.frames import dimension, with_scalars
+from matterlens.functions.frames import with_scalars
 from matterlens.functions.keys import sql_stage_number
 from matterlens.functions.rounding import (
     cents, money_mean_cents, money_units, ratio, rounded_quotient, sql_cents, sql_money_units, sql_ratio,
@@ -32,7 +32,7 @@ def _idle(as_of: dt.date):
 def slice_cases(matters: DataFrame, intake_from: dt.date | None = None, intake_to: dt.date | None = None,
                 case_type=None, case_status=None, state=None, attorney_id=None, assigned_case_manager=None,
                 current_stage=None) -> DataFrame:
-    """Cleaned matters passing every given dashboard slicer; a NULL value fails any filter on its column."""
+    """Cleaned matters passing every given dashboard slicer (one value or several); a NULL value fails any filter on its column."""
     out = matters
     if intake_from is not None:
         out = out.where(F.col("intake_date") >= F.lit(intake_from))
@@ -42,7 +42,7 @@ def slice_cases(matters: DataFrame, intake_from: dt.date | None = None, intake_t
                            ("attorney_id", attorney_id), ("assigned_case_manager", assigned_case_manager),
                            ("current_stage", current_stage)):
         if values is not None:
-            out = out.where(F.col(column).isin(*list(values)))
+            out = out.where(F.col(column).isin([values] if isinstance(values, str) else list(values)))
     return out
 
 
@@ -161,7 +161,7 @@ def open_case_worklist(matters: DataFrame, clients: DataFrame, case_managers: Da
     if stalled_only:
         open_ = open_.where(F.col("days_inactive") > STALLED_DAYS)
     names = clients.select("client_id", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("client_name"))
-    staff = dimension(case_managers.select(F.col("case_manager_id").alias("assigned_case_manager"), "manager_name"))
+    staff = case_managers.select(F.col("case_manager_id").alias("assigned_case_manager"), "manager_name")
     j = open_.join(names, "client_id", "left").join(staff, "assigned_case_manager", "left")
     target = kpis.sla_target("current_stage", sla)
     sla_status = F.when(target.isNotNull() & F.col("days_in_stage").isNotNull(),

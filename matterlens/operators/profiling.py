@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matterlens.config import RESOLVED_STATUSES, SETTLED, STAGES
-from matterlens.functions.frames import dimension, null_safe_join, share, with_scalars
+from matterlens.functions.frames import null_safe_join, share, with_scalars
 from matterlens.functions.rounding import cents, sql_cents
 from matterlens.operators.cleaning import CLEAN_TABLES_SQL
 from matterlens.operators.kpis import _stage_frame
@@ -100,7 +100,7 @@ def manager_completion(matters: DataFrame, case_managers: DataFrame) -> DataFram
     """Completion per manager id as seen from the matters (unknown ids keep a NULL name)."""
     g = matters.where(F.col("assigned_case_manager").isNotNull()).groupBy("assigned_case_manager").agg(
         F.count(F.lit(1)).alias("caseload"), F.count_if(F.col("workup_completed") == 1).alias("_done"))
-    names = dimension(case_managers.select(F.col("case_manager_id").alias("assigned_case_manager"), "manager_name"))
+    names = case_managers.select(F.col("case_manager_id").alias("assigned_case_manager"), "manager_name")
     return g.join(names, "assigned_case_manager", "left").select(
         "assigned_case_manager", "manager_name", "caseload", share("_done", "caseload").alias("completion"),
     ).orderBy("completion", "assigned_case_manager")

@@ -9,6 +9,7 @@ that separate local sessions find each other's stored runs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -38,8 +39,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    """``out_dir`` if given, else a per-job folder beside the shared checkpoints."""
+def output_dir(spark: SparkSession, out_dir: str | None, job: str, source_dir: str) -> str:
+    """``out_dir`` if given, else a folder per job and source folder beside the shared checkpoints."""
     if out_dir:
         return out_dir
-    return os.path.join(checkpoint_dir(spark), "matterlens-output", job)
+    source = source_dir.rstrip("/")
+    key = f"{os.path.basename(source)}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+    return os.path.join(checkpoint_dir(spark), "matterlens-output", job, key)
+
+
+def history_dir(spark: SparkSession, out_dir: str | None, job: str, source_dir: str) -> str:
+    """``out_dir`` if given, else one folder for all dated extracts that lie beside each other."""
+    return output_dir(spark, out_dir, job, os.path.dirname(source_dir.rstrip("/")))

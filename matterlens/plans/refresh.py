@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from matterlens.config import AS_OF
 from matterlens.operators import cleaning, quality
 from matterlens.plans import reports
-from matterlens.plans.output import output_dir
+from matterlens.plans.output import history_dir, output_dir
 from matterlens.schema import TABLES
 from matterlens.sources.extract import Extract, read_table, register_views, write_table
 
@@ -33,7 +33,7 @@ def load_extract(spark: SparkSession, source_dir: str, extract: Extract | None =
     fails the load and names the table.  Rows are stored as read.  Returns
     (table_name, row_count) counted on the stored tables.
     """
-    target = output_dir(spark, out_dir, "load_extract")
+    target = output_dir(spark, out_dir, "load_extract", source_dir)
     counts = []
     for table in TABLES:
         df = extract.raw(table) if extract is not None and extract.fmt == fmt else read_table(spark, source_dir, table, fmt)
@@ -47,7 +47,7 @@ def clean_extract(spark: SparkSession, source_dir: str, extract: Extract | None
                   as_of: dt.date = AS_OF) -> DataFrame:
     """Store the cleaned clients, the cleaned matters and the cleaning report; return the stored matters."""
     x = extract if extract is not None else Extract(spark, source_dir, as_of=as_of)
-    target = output_dir(spark, out_dir, "clean_extract")
+    target = output_dir(spark, out_dir, "clean_extract", source_dir)
     write_table(x.clients, f"{target}/clients")
     write_table(cleaning.clean_matters(x.claimants, x.matters, as_of), f"{target}/matters")
     write_table(cleaning.cleaning_report(x.claimants, x.matters), f"{target}/cleaning_report")
@@ -59,10 +59,11 @@ def quality_audit_snapshot(spark: SparkSession, source_dir: str, extract: Extrac
     """Store the six dashboard issue counts under ``snapshot_date``, keeping other dates; return this date's rows.
 
     The history is partitioned by snapshot date and written with dynamic
-    partition overwrite, so a rerun replaces only its own date.
+    partition overwrite, so a rerun replaces only its own date.  By default the
+    dated extracts of one parent folder share a history.
     """
     x = extract if extract is not None else Extract(spark, source_dir)
-    target = output_dir(spark, out_dir, "quality_audit_snapshot")
+    target = history_dir(spark, out_dir, "quality_audit_snapshot", source_dir)
     rows = quality.issue_rows(x.claimants, x.matters).select(
         F.lit(snapshot_date).alias("snapshot_date"), "issue", "severity", "n")
     write_table(rows, target, partition_by=["snapshot_date"])
@@ -80,7 +81,7 @@ def issue_trend(spark: SparkSession, source_dir: str, extract: Extract | None =
     task holds one issue's history.
     """
     quality_audit_snapshot(spark, source_dir, extract, out_dir, snapshot_date)
-    history = spark.read.parquet(output_dir(spark, out_dir, "quality_audit_snapshot")).select(
+    history = spark.read.parquet(history_dir(spark, out_dir, "quality_audit_snapshot", source_dir)).select(
         F.col("snapshot_date").cast("date"), "issue", "severity", F.col("n").cast("bigint"))
     prev = F.lag("n").over(Window.partitionBy("issue").orderBy("snapshot_date"))
     return history.select("snapshot_date", "issue", "severity", "n", prev.alias("previous_n")).withColumn(
@@ -121,7 +122,7 @@ def refresh_reports(spark: SparkSession, source_dir: str, extract: Extract | Non
     submitted at once and Spark schedules their tasks side by side.  Returns
     (report_name, row_count) per written report.
     """
-    target = output_dir(spark, out_dir, "refresh_reports")
+    target = output_dir(spark, out_dir, "refresh_reports", source_dir)
     x = extract if extract is not None else Extract(spark, source_dir, as_of=as_of)
     clean_extract(spark, source_dir, x, f"{target}/_cleaned", as_of)
     x.use_cleaned(spark.read.parquet(f"{target}/_cleaned/matters"), spark.read.parquet(f"{target}/_cleaned/clients"))

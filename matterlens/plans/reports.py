@@ -476,7 +476,7 @@ def demand_forecast(spark: SparkSession, source_dir: str, extract: Extract | Non
     """
     history = demand_history(spark, source_dir, extract, key)
     backtest = forecast.forecast_backtest(history)
-    target = output_dir(spark, out_dir, "demand_forecast")
+    target = output_dir(spark, out_dir, "demand_forecast", source_dir)
     write_table(backtest, f"{target}/forecast_backtest")
     stored_backtest = spark.read.parquet(f"{target}/forecast_backtest")
     write_table(forecast.forecast_demand(history, stored_backtest, horizon), f"{target}/demand_forecast")

@@ -49,7 +49,7 @@ def _read_parquet(spark: SparkSession, path: str, table: str, expected: T.Struct
 
 
 def _read_csv(spark: SparkSession, path: str, table: str, expected: T.StructType) -> DataFrame:
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+    header = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path).columns
     _check_columns(table, header, expected)
     by_name = {f.name: f for f in expected.fields}
     in_file_order = T.StructType([by_name[c] for c in header])
@@ -60,6 +60,7 @@ def _read_csv(spark: SparkSession, path: str, table: str, expected: T.StructType
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -90,7 +91,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     if fmt == "csv":
         # Spark's CSV writer trims values by default; padded text is data here.
-        writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        writer.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
             "ignoreTrailingWhiteSpace", False).csv(path)
     else:
         writer.format(fmt).save(path)

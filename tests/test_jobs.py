@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import glob
 import os
 import shutil
 
@@ -111,3 +113,48 @@ def test_issue_trend_reads_the_whole_history(spark, scratch):
         old, new = by[(earlier, issue)], by[(dt.date(2025, 6, 30), issue)]
         assert old["previous_n"] is None and new["previous_n"] == old["n"]
         assert new["change"] == new["n"] - old["n"]
+
+
+def test_two_extracts_keep_their_own_results(spark):
+    first = refresh.clean_extract(spark, SMALL)
+    n = first.count()
+    refresh.clean_extract(spark, ODD)
+    assert first.count() == n
+
+
+def test_standard_csv_quoting_round_trip(spark, scratch):
+    # Invented names with quotes, commas and a backslash.
+    names = ['Roe "Jo" Jane', 'Roe "Jo", Jane', "back\\slash", "plain"]
+    columns = TABLES["attorneys"].fieldNames()
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/attorneys.csv", "w", newline="") as f:
+        out = csv.writer(f)
+        out.writerow(columns)
+        for k, name in enumerate(names):
+            out.writerow([{"attorney_id": f"ATT-{k}", "attorney_name": name}.get(c, "") for c in columns])
+    df = read_table(spark, f"{scratch}/in", "attorneys", "csv")
+    assert [r.attorney_name for r in df.orderBy("attorney_id").collect()] == names
+    write_table(df.coalesce(1), f"{scratch}/out", "csv")
+    with open(glob.glob(f"{scratch}/out/part-*")[0], newline="") as f:
+        assert sorted(r["attorney_name"] for r in csv.DictReader(f)) == sorted(names)
+
+
+def test_reports_without_client_id_do_not_read_claimants(spark):
+    plan = reports.workup_funnel(spark, SMALL)._jdf.queryExecution().optimizedPlan().toString()
+    assert "last_name" not in plan and "date_of_birth" not in plan
+
+
+def test_model_fingerprint_follows_content(spark, scratch):
+    from matterlens.operators.risk import FeatureSpec
+    from matterlens.plans.models import INPUT_TABLES, ModelSettings, _fingerprint
+    from matterlens.sources.extract import Extract
+
+    def mark(share):
+        for t in INPUT_TABLES:
+            df = read_table(spark, SMALL, t)
+            write_table(df.limit(50) if share and t == "matters" else df, f"{scratch}/x/{t}.parquet")
+        return _fingerprint(Extract(spark, f"{scratch}/x"), ModelSettings(), FeatureSpec())
+
+    whole = mark(False)
+    assert mark(True) != whole
+    assert mark(False) == whole

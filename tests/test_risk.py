@@ -84,7 +84,7 @@ def test_running_sum_matches_window(spark):
 
 def test_leak_columns_are_refused(spark):
     x = Extract(spark, SMALL)
-    for leak in ("current_stage", "days_to_close", "settlement_amount", "workup_completed"):
+    for leak in (*risk.LEAK_COLUMNS, "workup_completed"):
         with pytest.raises(risk.LeakageError):
             risk.build_features(x.clean_matters, x.clients, x.attorneys, x.case_managers,
                                 risk.FeatureSpec(numeric=(*risk.NUMERIC_FEATURES, leak)))
