@@ -26,7 +26,7 @@ from matterlens.llm.pieces import BLANK, START, PieceRules, Vocabulary, default_
 from matterlens.llm.storage import read_table
 
 _KEPT_CHUNKS = 400_000
-_KEPT_STATES = 200_000
+_KEPT_STATES = 300_000
 _LONGEST_KEPT = 64
 
 
