@@ -16,6 +16,10 @@ from matterlens.schema import TABLES
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 SMALL = os.path.join(DATA_ROOT, "sf0.001")
+
+# Python workers import the package from here, wherever the tests are started.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 MEDIUM = os.path.join(DATA_ROOT, "sf0.01")
 ODD = os.path.join(DATA_ROOT, "odd")
 
