@@ -11,9 +11,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matterlens.config import AS_OF
-from matterlens.operators import cleaning, dashboard, forecast, kpis, outreach, pipeline, profiling, quality
+from matterlens.operators import cleaning, dashboard, drift, forecast, kpis, matching, outreach, pipeline, profiling, quality, survival, workload
 from matterlens.plans.output import checkpoint_dir, output_dir
 from matterlens.sources.extract import write_table
 from matterlens.sources.extract import Extract
@@ -494,6 +495,39 @@ def forecast_summary(spark: SparkSession, source_dir: str, extract: Extract | No
     return forecast.forecast_summary(unrounded, backtest, x.clients, x.clean_matters, as_of)
 
 
+def staffing_forecast(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Staff hours that the forecast new matters of each case type will need, by month."""
+    x = _x(spark, source_dir, extract)
+    history = demand_history(spark, source_dir, x)
+    predicted = forecast.forecast_demand(history, forecast.forecast_backtest(history), digits=None).where(
+        (F.col("type") == "forecast") & (F.col("series") != forecast.ALL_SERIES))
+    return workload.staffing_forecast(predicted, x.matters, x.activities)
+
+
+# ---------------------------------------------------------------- caseload
+
+def completion_curve(spark: SparkSession, source_dir: str, extract: Extract | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Share of matters per case type that complete workup within any number of days."""
+    return survival.completion_curve(_x(spark, source_dir, extract, as_of).clean_matters, as_of)
+
+
+def intake_drift(spark: SparkSession, source_dir: str, extract: Extract | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """How the mix of new matters has moved away from the earlier book."""
+    x = _x(spark, source_dir, extract, as_of)
+    return drift.intake_drift(x.clean_matters, x.clients, as_of)
+
+
+def records_followup_compliance(spark: SparkSession, source_dir: str, extract: Extract | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Whether each overdue medical-records request got a follow-up within five business days."""
+    x = _x(spark, source_dir, extract, as_of)
+    return workload.records_followup_compliance(x.medical_records, x.matters, x.activities, as_of)
+
+
+def client_match_review(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
+    """Pairs of clients who are probably the same person, for a human to confirm."""
+    return matching.client_match_review(_x(spark, source_dir, extract).clients)
+
+
 # Reference SQL of the reports above, over the raw tables as views.
 REFERENCE_SQL: dict[str, str] = {
     "client_crosswalk": cleaning.CLIENT_CROSSWALK_SQL,
@@ -568,4 +602,7 @@ REFERENCE_SQL: dict[str, str] = {
     "provider_turnaround_trend": outreach.PROVIDER_TURNAROUND_TREND_SQL,
     "call_activity_summary": outreach.CALL_ACTIVITY_SUMMARY_SQL,
     "mix_adjusted_completion": pipeline.MIX_ADJUSTED_COMPLETION_SQL,
+    "completion_curve": survival.COMPLETION_CURVE_SQL,
+    "intake_drift": drift.INTAKE_DRIFT_SQL,
+    "records_followup_compliance": workload.RECORDS_FOLLOWUP_COMPLIANCE_SQL,
 }
