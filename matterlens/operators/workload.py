@@ -52,7 +52,7 @@ LEFT JOIN activities a ON a.case_id = d.case_id AND a.activity_type = '{FOLLOWUP
                       AND a.activity_date BETWEEN d.overdue_since AND DATE '{AS_OF.isoformat()}'
 WHERE d.followup_due < DATE '{AS_OF.isoformat()}'
   AND (d.received_date > d.followup_due OR (d.received_date IS NULL AND d.status = 'Outstanding'))
-GROUP BY ALL"""
+GROUP BY d.record_id, d.case_id, m.assigned_case_manager, d.overdue_since, d.followup_due"""
 
 
 def hours_per_matter(matters: DataFrame, activities: DataFrame) -> DataFrame:
