@@ -74,24 +74,27 @@ def completion_vs_firm_average(matters: DataFrame) -> DataFrame:
 def cycle_time_histogram(matters: DataFrame, bins: int = 40, trim_quantile: float = 0.99) -> DataFrame:
     """Equal-width histogram of days to close, trimmed to 0..p99, with the trimmed median.
 
-    The trim bounds and bin edges are one-row aggregates broadcast to the rows.
+    Matters are counted per number of days first; the trim, the bounds and the
+    bins follow from that table, which has a row per distinct number of days.
     """
-    x = matters.select(F.datediff("date_closed", "date_opened").alias("x")).where(F.col("x").isNotNull())
-    p = x.agg(F.percentile("x", trim_quantile).alias("_p"))
-    kept = with_scalars(x, p).where((F.col("x") >= 0) & (F.col("x") <= F.col("_p"))).select("x")
-    bounds = kept.agg(F.min("x").alias("_lo"), F.max("x").alias("_hi"), F.percentile("x", 0.5).alias("trimmed_median"))
+    days = F.datediff("date_closed", "date_opened")
+    counts = matters.select(days.alias("x")).where(F.col("x").isNotNull()).groupBy("x").agg(F.count(F.lit(1)).alias("_n"))
+    every = Window.partitionBy()
+    trim = F.percentile("x", trim_quantile, F.col("_n")).over(every)
+    kept = counts.withColumn("_p", trim).where((F.col("x") >= 0) & (F.col("x") <= F.col("_p"))).select(
+        "x", "_n", F.min("x").over(every).alias("_lo"), F.max("x").over(every).alias("_hi"))
     width = F.col("_hi") - F.col("_lo")
     idx = F.when(width == 0, F.lit(0)).otherwise(
         F.least(F.call_function("div", (F.col("x") - F.col("_lo")) * F.lit(bins), width), F.lit(bins - 1)))
-    counted = with_scalars(kept, bounds).groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("_n"))
-    spine = with_scalars(matters.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")), bounds)
-    out = spine.join(counted, "bin", "left")
+    whole = kept.withColumn("_bin", idx).agg(
+        F.min("x").alias("_lo"), F.max("x").alias("_hi"), F.percentile("x", 0.5, F.col("_n")).alias("trimmed_median"),
+        F.array(*[F.coalesce(F.sum(F.when(F.col("_bin") == b, F.col("_n"))), F.lit(0)) for b in range(bins)]).alias("_cases"))
     lo = F.col("_lo").cast("double")
-    return out.select(
+    return whole.select("*", F.posexplode("_cases").alias("bin", "cases")).select(
         "bin",
         (lo + (F.col("bin") * width) / F.lit(float(bins))).alias("bin_lo"),
         (lo + ((F.col("bin") + 1) * width) / F.lit(float(bins))).alias("bin_hi"),
-        F.coalesce("_n", F.lit(0)).cast("bigint").alias("cases"),
+        "cases",
         "trimmed_median",
     ).orderBy("bin")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matterlens.config import MATTERS_REQUIRED_COLUMNS, SETTLED
@@ -84,28 +84,46 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def validate_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Primary-key, not-null and foreign-key rules as one row per rule with its violation count."""
-    rows: list[DataFrame] = []
-
-    def tag(df: DataFrame, table: str, column: str, rule: str) -> DataFrame:
-        return df.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                         F.lit(rule).alias("rule"), F.col("violations").cast("bigint"))
+    """Primary-key, not-null and foreign-key rules as one row per rule with its violation count.
 
+    Every table is read once for its keys and NULL counts.  All foreign keys are
+    then checked in one join: child rows are counted per rule and key value, so a
+    key held by many rows is one row there.
+    """
+    found = []
     for name, schema in TABLES.items():
         pk = schema.fieldNames()[0]
-        also = [c for t, c in NOT_NULL if t == name]
-        # One pass per table: row count, distinct keys and the NULL count of every required column.
+        required = [pk, *(c for t, c in NOT_NULL if t == name)]
         stats = tables[name].agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct(pk).alias("_distinct"),
-                                 F.count_if(F.col(pk).isNull()).alias("_nulls"),
-                                 *[F.count_if(F.col(c).isNull()).alias(f"_nulls_{c}") for c in also])
-        rows.append(tag(stats.select((F.col("_rows") - F.col("_distinct") + F.col("_nulls")).alias("violations")),
-                        name, pk, "primary_key"))
-        rows.append(tag(stats.select(F.col("_nulls").alias("violations")), name, pk, "not_null"))
-        for c in also:
-            rows.append(tag(stats.select(F.col(f"_nulls_{c}").alias("violations")), name, c, "not_null"))
-    for child, column, parent, key in FOREIGN_KEYS:
-        rows.append(tag(orphan_rows(tables[child], column, tables[parent], key, skip_null=True), child, column, "foreign_key"))
-    return _union(rows)
+                                 *[F.count_if(F.col(c).isNull()).alias(f"_nulls_{c}") for c in required])
+        repeated = F.col("_rows") - F.col("_distinct") + F.col(f"_nulls_{pk}")
+        # A foreign key starts at 0, so that it is reported when nothing is wrong.
+        rules = [(pk, "primary_key", repeated), *((c, "not_null", F.col(f"_nulls_{c}")) for c in required),
+                 *((c, "foreign_key", F.lit(0)) for t, c, _, _ in FOREIGN_KEYS if t == name)]
+        found.append(stats.select(F.inline(F.array(*[_violations(name, c, rule, n) for c, rule, n in rules]))))
+    found.append(_missing_parents(tables))
+    return _union(found).groupBy("table_name", "column_name", "rule").agg(F.sum("violations").alias("violations"))
+
+
+def _violations(table: str, column: str, rule: str, count: Column) -> Column:
+    return F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
+                    count.cast("bigint").alias("violations"))
+
+
+def _missing_parents(tables: dict[str, DataFrame]) -> DataFrame:
+    """Child rows per foreign key and non-NULL key value without a parent, laid out like the rules."""
+    children = [
+        tables[child].select(F.inline(F.array(*[
+            F.struct(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), F.lit(parent).alias("parent"),
+                     F.col(column).alias("key"))
+            for table, column, parent, _ in FOREIGN_KEYS if table == child])))
+        for child in dict.fromkeys(table for table, *_ in FOREIGN_KEYS)
+    ]
+    parents = [tables[parent].select(F.lit(parent).alias("parent"), F.col(key).alias("key"))
+               for parent, key in dict.fromkeys((parent, key) for _, _, parent, key in FOREIGN_KEYS)]
+    per_key = _union(children).where(F.col("key").isNotNull()).groupBy("table_name", "column_name", "parent", "key").count()
+    return per_key.join(_union(parents), ["parent", "key"], "left_anti").select(
+        "table_name", "column_name", F.lit("foreign_key").alias("rule"), F.col("count").alias("violations"))
 
 
 def duplicate_clients(claimants: DataFrame) -> DataFrame:
@@ -270,12 +288,15 @@ def reconcile_case_rollups(matters: DataFrame, case_documents: DataFrame, activi
     derived_docs = F.coalesce("_open_docs", F.lit(0)).cast("bigint")
     stored_day = F.datediff("last_activity_date", epoch).cast("bigint")
     derived_day = F.datediff("_latest", epoch).cast("bigint")
-    doc_rows = j.where(stored_docs.isNull() | (stored_docs != derived_docs)).select(
-        "case_id", F.lit("missing_documents").alias("check_name"), stored_docs.alias("stored"), derived_docs.alias("derived"))
     one_null = stored_day.isNull() != derived_day.isNull()
-    act_rows = j.where(one_null | (F.abs(stored_day - derived_day) > tolerance_days)).select(
-        "case_id", F.lit("last_activity_date").alias("check_name"), stored_day.alias("stored"), derived_day.alias("derived"))
-    return doc_rows.unionByName(act_rows)
+
+    def finding(wrong: Column, check: str, stored: Column, derived: Column) -> Column:
+        return F.when(wrong, F.struct(F.lit(check).alias("check_name"), stored.alias("stored"), derived.alias("derived")))
+
+    return j.select("case_id", F.inline(F.array_compact(F.array(
+        finding(stored_docs.isNull() | (stored_docs != derived_docs), "missing_documents", stored_docs, derived_docs),
+        finding(one_null | (F.abs(stored_day - derived_day) > tolerance_days), "last_activity_date", stored_day, derived_day),
+    ))))
 
 
 def reconcile_settlements(matters: DataFrame, settlements: DataFrame) -> DataFrame:
@@ -288,11 +309,15 @@ def reconcile_settlements(matters: DataFrame, settlements: DataFrame) -> DataFra
     pairs = per_case.join(cases, "case_id", "full").where(
         F.col("_paid").isNotNull() | (F.col("case_status") == SETTLED))
     gross_diff = (F.col("_gross") - F.col("_amount")).cast("decimal(16,2)")
-    gross = pairs.where(gross_diff.isNull() | (gross_diff != 0)).select(
-        "case_id", F.lit("gross_matches_case").alias("check_name"), gross_diff.alias("difference"))
-    net = pairs.where(F.col("_net_diff") != 0).select(
-        "case_id", F.lit("net_matches_parts").alias("check_name"), F.col("_net_diff").cast("decimal(16,2)").alias("difference"))
-    return gross.unionByName(net)
+    net_diff = F.col("_net_diff").cast("decimal(16,2)")
+
+    def finding(wrong: Column, check: str, difference: Column) -> Column:
+        return F.when(wrong, F.struct(F.lit(check).alias("check_name"), difference.alias("difference")))
+
+    return pairs.select("case_id", F.inline(F.array_compact(F.array(
+        finding(gross_diff.isNull() | (gross_diff != 0), "gross_matches_case", gross_diff),
+        finding(F.col("_net_diff") != 0, "net_matches_parts", net_diff),
+    ))))
 
 
 def duplicate_client_rate(claimants: DataFrame) -> DataFrame:
