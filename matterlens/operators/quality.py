@@ -55,10 +55,6 @@ NOT_NULL = (
 )
 
 
-def _one(df: DataFrame, *cols) -> DataFrame:
-    return df.agg(*cols)
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
