@@ -15,13 +15,14 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
     """``text, label`` of at most ``most`` labelled documents that are not held out.
 
     The sample is the documents with the smallest seeded hash of their id, so
-    reruns agree.  Null labels are left out; a null text counts as empty.
+    reruns agree.  As it has ``most`` rows at the utmost, it is sent to the documents,
+    which are not shuffled.  Null labels are left out; a null text counts as empty.
     """
     chosen = (
         labels.where(~held_out(F.col("doc_id")) & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("long").alias("labelled"), F.col(label).cast("int").alias("label"))
         .orderBy(F.xxhash64(F.lit(label), "labelled"), "labelled", "label").limit(most)
     )
-    return documents.join(chosen, documents.doc_id.cast("long") == F.col("labelled")).select(
+    return documents.join(F.broadcast(chosen), documents.doc_id.cast("long") == F.col("labelled")).select(
         F.coalesce("text", F.lit("")).alias("text"), "label"
     )
