@@ -1,8 +1,9 @@
-"""Document fingerprints as Merkle trees over clauses, paragraphs and sections.
+"""Document fingerprints as Merkle trees over blocks, clauses, paragraphs and sections.
 
-A text is cut into sections (at an empty line), paragraphs (lines) and clauses
-(after a mark and a blank).  Clauses are hashed, every level above hashes the
-digests below it, and the root is the document's fingerprint: equal texts have
+A text is cut into sections (at an empty line), paragraphs (lines), clauses
+(after a mark and a blank) and, where a clause is long, blocks of a few words.
+Blocks are hashed, every level above hashes the digests below it, and the root
+is the document's fingerprint: equal texts have
 equal roots, and where two roots differ, following the differing branches leads
 to the edited paragraphs.  Everything here is a column expression.
 """
@@ -13,19 +14,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CLAUSE_END = r"(?<=[.!?;:,|]) "
+_LONGEST = 32  # characters of a leaf
+_BLOCK = rf"(?s).{{8,{_LONGEST}}}?\n|.{{1,{_LONGEST}}}"
 
 
-def clause_digests(text: Column) -> Column:
-    """The leaves of the tree, ``array<array<array<bigint>>>``: sections, paragraphs, clauses.
+def _blocks(clause: Column) -> Column:
+    """The leaves of a clause: itself, or its blocks if it is long.
 
-    A null text counts as empty, which has one empty clause.  Cutting loses
+    A block ends after a word whose hash says so, or when it is full.  The words
+    decide, not their places, so the blocks behind an inserted word stay as they
+    were.  A line end, which no clause has, marks these words.
+    """
+    marked = F.transform(F.split(clause, "(?<= )"), lambda word: F.when(F.xxhash64(word) % 4 == 0, F.concat(word, F.lit("\n"))).otherwise(word))
+    return F.when(F.length(clause) <= _LONGEST, F.array(clause)).otherwise(F.regexp_extract_all(F.array_join(marked, ""), F.lit(_BLOCK), F.lit(0)))
+
+
+def block_digests(text: Column) -> Column:
+    """The leaves of the tree, ``array<array<array<array<bigint>>>>``: sections, paragraphs, clauses, blocks.
+
+    A null text counts as empty, which has one empty block.  Cutting loses
     nothing, so different texts have different leaves.
     """
     return F.transform(
         F.split(F.coalesce(text, F.lit("")), "\n\n"),
         lambda section: F.transform(
             F.split(section, "\n"),
-            lambda paragraph: F.transform(F.split(paragraph, _CLAUSE_END), lambda clause: F.xxhash64(clause)),
+            lambda paragraph: F.transform(
+                F.split(paragraph, _CLAUSE_END), lambda clause: F.transform(_blocks(clause), lambda block: F.xxhash64(block))
+            ),
         ),
     )
 
@@ -36,7 +52,7 @@ def _digest(children: Column) -> Column:
 
 def paragraph_digests(leaves: Column) -> Column:
     """Digest of every paragraph, by section."""
-    return F.transform(leaves, lambda section: F.transform(section, _digest))
+    return F.transform(leaves, lambda section: F.transform(section, lambda paragraph: _digest(F.transform(paragraph, _digest))))
 
 
 def root(leaves: Column) -> Column:
@@ -44,11 +60,34 @@ def root(leaves: Column) -> Column:
     return _digest(F.transform(paragraph_digests(leaves), _digest))
 
 
+def _unmatched(a: Column, b: Column) -> Column:
+    """How many values of two arrays have no equal partner in the other one, repeated values counted each."""
+
+    def marked(values: Column, side: int) -> Column:
+        return F.transform(values, lambda value: F.struct(value.alias("value"), F.lit(side).alias("side")))
+
+    start = F.struct(F.lit(0).cast("long").alias("value"), F.lit(0).alias("surplus"), F.lit(0).alias("unmatched"))
+
+    def count(so_far: Column, leaf: Column) -> Column:
+        same = so_far["value"] == leaf["value"]
+        return F.struct(
+            leaf["value"].alias("value"),
+            (F.when(same, so_far["surplus"]).otherwise(0) + leaf["side"]).alias("surplus"),
+            (so_far["unmatched"] + F.when(same, 0).otherwise(F.abs(so_far["surplus"]))).alias("unmatched"),
+        )
+
+    return F.aggregate(F.sort_array(F.concat(marked(a, 1), marked(b, -1))), start, count, lambda end: end["unmatched"] + F.abs(end["surplus"]))
+
+
 def likeness(leaves: Column, other: Column) -> Column:
-    """Share of the different clauses of two texts that both have; 1 for equal texts only, 0 if none is shared."""
-    a, b = F.flatten(F.flatten(leaves)), F.flatten(F.flatten(other))
-    every = F.size(F.array_union(a, b))
-    return F.when(leaves == other, 1.0).otherwise(F.least(F.size(F.array_intersect(a, b)) / every, every / (every + 1.0)))
+    """Share of the blocks of two texts that both have; 1 for equal texts only, 0 if none is shared.
+
+    A block counts as often as it occurs.
+    """
+    a, b = (F.flatten(F.flatten(F.flatten(x))) for x in (leaves, other))
+    both, unmatched = F.size(a) + F.size(b), _unmatched(a, b)
+    share = (both - unmatched) / (both + unmatched)  # shared pairs among all blocks, a pair counted once
+    return F.when(leaves == other, 1.0).otherwise(F.least(share, both / (both + 1.0)))
 
 
 def changed_paragraphs(leaves: Column, other: Column) -> Column:

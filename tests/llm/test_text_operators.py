@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from matterlens.llm import mixing, simhash
-from matterlens.llm.fingerprints import changed_paragraphs, clause_digests, likeness, root
+from matterlens.llm.fingerprints import block_digests, changed_paragraphs, likeness, root
 from matterlens.llm.piece_codec import codec_digests, decode_documents, encode_documents
 from matterlens.llm.pieces import default_model
 from matterlens.llm.token_counts import count_tokens
@@ -132,7 +132,7 @@ def test_mix_comes_near_targets(spark, documents):
 def test_fingerprints_tell_equal_texts_and_locate_edits(spark):
     rows = [("a. b\nc\n\nd", "a. b\nX\n\nd"), ("a", "a\nb"), ("a\n\nb", "a"), ("", None), ("a\n\n\nb", "a\n\nb")]
     df = spark.createDataFrame(rows, "a string, b string").select(
-        "a", "b", *(clause_digests(F.col(c)).alias(f"t{c}") for c in "ab"))
+        "a", "b", *(block_digests(F.col(c)).alias(f"t{c}") for c in "ab"))
     got = df.select((root(F.col("ta")) == root(F.col("tb"))).alias("same"), likeness(F.col("ta"), F.col("tb")).alias("near"),
                     changed_paragraphs(F.col("ta"), F.col("tb")).alias("changed")).collect()
     assert [r.same for r in got] == [False, False, False, True, False]
@@ -140,6 +140,18 @@ def test_fingerprints_tell_equal_texts_and_locate_edits(spark):
     assert [[tuple(c) for c in r.changed] for r in got[:4]] == [[(0, 1)], [(0, 1)], [(1, 0)], []]
 
 
+def test_likeness_of_texts_without_marks(spark):
+    rng = random.Random(8)
+    # Invented texts: different words, one word repeated, other marks, no blanks.
+    words = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(800)) for _ in range(2)]
+    texts = [words[0], "word " * 800, "a-b_c/" * 700 + "* " * 300, words[0].replace(" ", "")]
+    rows = [(t, t[:len(t) * 3 // 4] + words[1][:len(t) // 4], "new " + t, words[1]) for t in texts]
+    leaves = spark.createDataFrame(rows, "a string, b string, c string, d string").select(*(block_digests(F.col(c)).alias(c) for c in "abcd"))
+    got = leaves.select(*(likeness(F.col("a"), F.col(c)).alias(c) for c in "bcd")).collect()
+    assert all(0.5 < r.b < 0.7 and r.d == 0 for r in got)
+    assert all(0.9 < r.c < 1 for r in got[:2])
+
+
 def test_empty_tables_give_empty_results(documents):
     none = documents.limit(0)
     for result in (codec_digests(none, default_model()), count_tokens(none, default_model()), simhash.near_duplicates(none),
