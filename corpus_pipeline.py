@@ -9,6 +9,7 @@ documents that reach the stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matterlens.llm.mixing import mix_documents
 from matterlens.llm.piece_codec import encode_documents
@@ -32,10 +33,16 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of every group of near-duplicates: the one with the smallest id, a null id only if no other is there.
+
+    Every row is told apart by a key of its own, as ids can be null or repeated.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("document")), "keyed-documents")
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "document.text"))
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "document.doc_id"), "key")
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "key")
+    kept = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.key")
+    return rows.join(kept, "key", "left_semi").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -128,3 +128,17 @@ def test_pipeline_keeps_the_columns_of_documents(spark):
         docs = kept
     encoded = corpus_pipeline.run(spark, source)
     assert encoded.columns == [*documents.columns, "token_ids"] and encoded.count() > 0
+
+
+def test_one_document_of_every_group_of_near_duplicates_stays(spark):
+    # Made-up documents with null and repeated ids.
+    rows = [
+        (None, "alone and without an id"), (None, "another one that nothing else is like"),
+        (3, "the same row three times"), (3, "the same row three times"), (3, "the same row three times"),
+        (None, "one text under several ids"), (9, "one text under several ids"), (5, "one text under several ids"),
+        (5, "an id that two different texts have"),
+    ]
+    docs = spark.createDataFrame([(text, i, "k") for i, text in rows], "text string, doc_id long, key string")
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted({rows[k] for k in (0, 1, 2, 7, 8)}, key=str)
