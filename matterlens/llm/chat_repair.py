@@ -5,7 +5,8 @@ it ends with an assistant turn.  A message out of order can be merged into the
 turn before it, given another role, or preceded by an empty turn.  Dynamic
 programming over the automaton of legal turns finds the cheapest set of repairs.
 
-Long chats are cut into segments of ``SEGMENT`` turns.  A segment is summed up by
+The messages of a chat are numbered in order, and long chats are cut into
+segments of ``SEGMENT`` messages.  A segment is summed up by
 the least cost from each state at its start to each state at its end; those
 small tables decide the states at all cuts, and every segment is then repaired
 on its own.  The rendered chat is returned as one fragment per message, to be
@@ -14,15 +15,18 @@ put together in order, so no row grows with the length of a chat.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from matterlens.llm.storage import read_table, stored
 
 SEGMENT = 256
+_OPENING = 200  # characters of a text that decide its order within a turn
 ROLES = ("system", "user", "assistant")
 _START, _SYSTEM, _USER, _ASSISTANT = range(4)  # states: the role of the turn so far last
 _FOLLOWS = {_START: (_SYSTEM, _USER), _SYSTEM: (_USER,), _USER: (_ASSISTANT,), _ASSISTANT: (_USER,)}
@@ -93,24 +97,68 @@ def _turn(role: int, text: str = "") -> str:
 _END = "<|end|>\n"
 
 
+@F.pandas_udf(LongType())
+def _places(chats: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Numbers from 0 within each run of equal values of a partition."""
+    last, place = None, -1
+    for batch in chats:
+        places = []
+        for chat in batch:
+            place = place + 1 if chat == last else 0
+            last = chat
+            places.append(place)
+        yield pd.Series(places, dtype="int64")
+
+
+def number_messages(messages: DataFrame) -> DataFrame:
+    """``conv_id, place, message``: the messages in order, numbered from 0 within their chat.
+
+    They are sorted over all partitions, so a chat of any length is spread over
+    several tasks; only the first chat of a partition can have begun before it.
+    """
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(1 << 62)).alias("turn")
+    known = F.when(F.col("role").isin(*ROLES), F.col("role")).otherwise("").alias("known")
+    text = F.coalesce("text", F.lit("")).alias("text")
+    keyed = messages.select("conv_id", turn, known, text, "role").select(
+        "*", F.substring("text", 1, _OPENING).alias("opening"), F.xxhash64("text").alias("hash"), F.monotonically_increasing_id().alias("row")
+    )
+    order = ["conv_id", "turn", "known", "opening", "hash", "role", "row"]
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = stored(
+        ordered.select(
+            "conv_id", F.struct("turn", "known", "text", "role").alias("message"),
+            F.spark_partition_id().alias("part"), _places(F.col("conv_id").cast("string")).alias("place"),
+        ),
+        "chat-messages",
+    )
+    earlier = F.sum("count").over(Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    begun = numbered.groupBy("conv_id", "part").count().select(F.col("conv_id").alias("of"), F.col("part").alias("at"), earlier.alias("earlier"))
+    offsets = F.broadcast(begun.where("earlier > 0"))  # one row per partition at most
+    placed = numbered.join(offsets, (F.col("part") == F.col("at")) & F.col("conv_id").eqNullSafe(F.col("of")), "left")
+    return placed.select("conv_id", (F.col("place") + F.coalesce("earlier", F.lit(0))).alias("place"), "message")
+
+
+def chat_segments(messages: DataFrame) -> DataFrame:
+    """``conv_id, segment, messages``: every chat in pieces of ``SEGMENT`` messages, the last one may be shorter."""
+    segment = F.floor(F.col("place") / SEGMENT).alias("segment")
+    numbered = F.sort_array(F.collect_list(F.struct("place", "message"))).alias("numbered")
+    return number_messages(messages).groupBy("conv_id", segment).agg(numbered).select("conv_id", "segment", F.col("numbered.message").alias("messages"))
+
+
 def repair_chats(messages: DataFrame, costs: RepairCosts = RepairCosts()) -> DataFrame:
     """One row per message of ``messages`` (``conv_id, turn, role, text``), repaired.
 
-    Result: ``conv_id, turn, place`` (order within the chat's segment)``, role,
+    Result: ``conv_id, turn, place`` (number within the chat, from 0)``, role,
     repaired_role, action`` (keep, merge, relabel, or relabel+merge)``,
     empty_turns`` (inserted before the message) and ``rendered``; the fragments of
-    a chat joined by turn and place are its rendered text.  Messages of one turn
-    are ordered by role and text, null turns come last, an unknown or null role
-    costs a relabelling whatever it becomes, and a null text is an empty one.
-    Repeated rows are messages like others.
+    a chat joined by place are its rendered text.  Messages of one turn are
+    ordered by role and the opening of their text, null turns come last, an
+    unknown or null role costs a relabelling whatever it becomes, and a null text
+    is an empty one.  Repeated rows are messages like others, and messages without
+    a ``conv_id`` are one chat.
     """
     options = _options(costs)
-    segment = F.coalesce(F.floor(F.col("turn") / SEGMENT), F.lit((1 << 62)))
-    role = F.when(F.col("role").isin(*ROLES), F.col("role")).otherwise("")
-    message = F.struct(F.coalesce(F.col("turn").cast("long"), F.lit((1 << 62))).alias("turn"), role.alias("known"), F.coalesce("text", F.lit("")).alias("text"), "role")
-    segments = stored(
-        messages.groupBy("conv_id", segment.alias("segment")).agg(F.sort_array(F.collect_list(message)).alias("messages")), "chat-segments"
-    )
+    segments = stored(chat_segments(messages), "chat-segments")
 
     @F.pandas_udf("array<long>")
     def crossing(roles: pd.Series) -> pd.Series:
@@ -157,10 +205,11 @@ def repair_chats(messages: DataFrame, costs: RepairCosts = RepairCosts()) -> Dat
     )
     plan = chosen.select("of", F.col("cut.segment").alias("part"), "cut.entry", "cut.exit", "cut.last")
     joined = segments.join(plan, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("segment") == F.col("part")))
-    rows = joined.select("conv_id", "messages", F.explode(repaired(F.col("messages.known"), F.col("messages.text"), "entry", "exit", "last")).alias("now"))
+    rows = joined.select("conv_id", "segment", "messages", F.explode(repaired(F.col("messages.known"), F.col("messages.text"), "entry", "exit", "last")).alias("now"))
     source = F.get("messages", F.col("now.place"))
     turn = F.when(source["turn"] < (1 << 62), source["turn"])
-    return rows.select("conv_id", turn.alias("turn"), "now.place", source["role"].alias("role"), "now.repaired_role", "now.action", "now.empty_turns", "now.rendered")
+    place = F.col("segment") * SEGMENT + F.col("now.place")
+    return rows.select("conv_id", turn.alias("turn"), place.alias("place"), source["role"].alias("role"), "now.repaired_role", "now.action", "now.empty_turns", "now.rendered")
 
 
 def cuts_input():

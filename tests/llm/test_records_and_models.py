@@ -85,6 +85,18 @@ def test_chat_repair_is_cheapest_and_legal(spark, monkeypatch, segment):
         assert cost == _cheapest(roles)
 
 
+def test_segments_of_chats_are_bounded_and_numbered(spark):
+    # Made-up messages: a chat without an id and turns, one whose rows repeat, and short ones.
+    rows = [(None, None, "user", f"m{i:04}") for i in range(1500)] + [(1, 0, "user", "again")] * 1500 + [(i, 0, "user", "x") for i in range(2, 50)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").repartition(5)
+    numbered = chat_repair.number_messages(messages).collect()
+    assert sorted((r.conv_id or 0, r.place) for r in numbered) == sorted([(c, k) for c in (0, 1) for k in range(1500)] + [(i, 0) for i in range(2, 50)])
+    assert all(r.message.text == f"m{r.place:04}" for r in numbered if r.conv_id is None)
+    assert chat_repair.chat_segments(messages).select(F.max(F.size("messages"))).first()[0] == chat_repair.SEGMENT
+    got = chat_repair.repair_chats(messages).collect()
+    assert sorted((r.conv_id or 0, r.place) for r in got) == sorted((r.conv_id or 0, r.place) for r in numbered)
+
+
 def test_quality_ranks_held_out_documents(spark):
     good = ["The quick word of the day, and more to read.\nAnother line %d." % i for i in range(60)]
     bad = ["BUY!! NOW!! %d $$$ *** !!! CLICK!! $$$" % i for i in range(60)]
