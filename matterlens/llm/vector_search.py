@@ -159,9 +159,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, levels: int = 64) -
     among them.  Result: ``query_id, rank`` (from 1)``, vec_id, score``; ties go to
     the smaller id, and a query with fewer partners returns them all.  Only
     vectors of equal length are compared.  Rows that share an id are left out
-    of each other's results.  See :func:`quantise` for vectors that take no part.
+    of each other's results.  Rows with equal id and components count once, as a
+    query and as a partner; different vectors under one id are searched and found
+    each, and their results are ranked together.  See :func:`quantise` for vectors
+    that take no part.
     """
-    rows = quantise(vectors, levels).where("vec_id is not null")
+    rows = quantise(vectors, levels).where("vec_id is not null").distinct()
     counted = {r["size"]: r["count"] for r in rows.groupBy("size").count().collect()}
     if not counted:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")

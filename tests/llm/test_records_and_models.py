@@ -34,6 +34,14 @@ def test_top_k_against_brute_force(spark):
     assert top_k(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_count_once(spark):
+    vectors = np.random.default_rng(4).normal(0, 0.2, (60, 8)).tolist()
+    once = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    want = sorted(map(tuple, top_k(once, F.col("vec_id") % 20 == 0).collect()))
+    for repeated in (once.where("vec_id = 20"), once):
+        assert sorted(map(tuple, top_k(once.union(repeated), F.col("vec_id") % 20 == 0).collect())) == want
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = '<html lang="en"><head><title>A &amp; B</title><script>var t="</p>";</script></head><body><p title="a>b">One<br>two &lt;3</p><!-- no <p> --><a href="/x">link</a></body></html>'
     rows = [("<urn:1>", "http://a", "2025-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s", page, "sha1:A", "sha1:B", 1), (None,) * 8]
