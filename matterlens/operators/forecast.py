@@ -195,6 +195,36 @@ def forecast_demand(history: DataFrame, backtest: DataFrame, horizon: int = HORI
     return actual.unionByName(fc).orderBy("series", "month")
 
 
+def forecast_monitor(history: DataFrame, horizon: int = HORIZON, alpha: float = ALPHA, min_months: int = MIN_MONTHS,
+                     tolerance: float = 20.0, min_errors: int = 5) -> DataFrame:
+    """The forecast as it would have been made after every past month, what came of it, and bands from past errors.
+
+    A month diverged if it is more than ``tolerance`` percent off.  The band of a
+    forecast made after some month covers 80% of the errors known by then at the
+    same distance, once there are ``min_errors`` of them, and never narrows with
+    distance.  All months of all series are replayed in one fit; a series of n
+    months makes n (n + 1) / 2 rows, whatever the number of matters behind them.
+    """
+    cuts = history.where(F.col("t") >= min_months).select("series", F.col("month").alias("made_after"), F.col("t").alias("last"))
+    replayed = history.join(cuts, "series").where("t <= last").select(F.struct("series", "made_after").alias("series"), "t", "month", "y")
+    ahead = cuts.select("series", "made_after", "last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead"))
+    points = ahead.select(F.struct("series", "made_after").alias("series"), "ahead", (F.col("last") + F.col("ahead")).alias("t"),
+                          F.add_months("made_after", F.col("ahead")).alias("month"))
+    made = predict(points, fit_seasonal_ridge(replayed, alpha, min_months)).select("series.*", "ahead", "month", F.col("prediction").alias("forecast"))
+    made = made.join(history.select("series", "month", F.col("y").cast("long").alias("actual")), ["series", "month"], "left")
+    known_by = Window.partitionBy("series", "ahead").orderBy("month")
+    errors = made.where("actual IS NOT NULL").select(
+        "series", "ahead", F.col("month").alias("made_after"), F.sort_array(F.collect_list(F.abs(F.col("actual") - F.col("forecast"))).over(known_by)).alias("errors"))
+    covering = F.when(F.size("errors") >= min_errors, F.expr("element_at(errors, cast((4 * size(errors) + 4) div 5 as int))"))  # the 80% mark
+    nearer = Window.partitionBy("series", "made_after").orderBy("ahead").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    half = F.when(covering.isNotNull(), F.max(covering).over(nearer))
+    off = F.lit(100.0) * (F.col("actual") - F.col("forecast")) / F.nullif("forecast", F.lit(0.0))
+    banded = made.join(errors, ["series", "ahead", "made_after"], "left").withColumn("half", half).withColumn("pct_off", off)
+    return banded.select(
+        "series", "made_after", "month", "forecast", "actual", "pct_off", (F.abs("pct_off") > tolerance).alias("diverged"),
+        F.greatest(F.col("forecast") - F.col("half"), F.when(F.col("half").isNotNull(), 0.0)).alias("lower_80"), (F.col("forecast") + F.col("half")).alias("upper_80"))
+
+
 def demand_history(matters: DataFrame, key: str = "case_type") -> DataFrame:
     """The trimmed monthly series (series, month, y, t) that every forecast operator fits."""
     return trim_partial_months(demand_series(matters, key))

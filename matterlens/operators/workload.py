@@ -142,3 +142,34 @@ def hand_over(caseloads: DataFrame, matters: DataFrame) -> DataFrame:
         leaving, "from_manager", "left_semi").withColumn("shuffle", F.pmod(F.xxhash64("case_id"), F.lit(1 << 20)))
     numbered = bucketed_row_number(candidates, ["from_manager"], [F.col("shuffle"), F.col("case_id")], F.shiftright("shuffle", 10), "number")
     return numbered.join(pieces, "from_manager").where("number > above AND number <= up_to").select("case_id", "from_manager", "to_manager")
+
+
+def capacity_review(case_managers: DataFrame, matters: DataFrame, as_of: dt.date = AS_OF, months: int = 6) -> DataFrame:
+    """Stated monthly capacity of every case manager beside the workups completed in the last full months.
+
+    Matters are summed per manager before the join, with one counter per month.
+    """
+    end = F.trunc(F.date_add(F.lit(as_of), 1), "month")
+    starts = [F.add_months(end, -k) for k in range(months, 0, -1)]
+    done = matters.where((F.col("workup_completed") == 1) & (F.col("workup_completed_date") >= starts[0]) & (F.col("workup_completed_date") < end))
+    month = F.trunc("workup_completed_date", "month")
+    counts = done.groupBy(F.col("assigned_case_manager").alias("case_manager_id")).agg(*(F.count_if(month == start).alias(f"_{k}") for k, start in enumerate(starts)))
+    completed = [F.coalesce(f"_{k}", F.lit(0)) for k in range(months)]
+    mean, capacity = sum(completed) / F.lit(float(months)), F.col("monthly_capacity")
+    return case_managers.select("case_manager_id", "monthly_capacity").join(counts, "case_manager_id", "left").select(
+        "case_manager_id", "monthly_capacity", mean.alias("avg_monthly_completions"), (mean / F.nullif(capacity, F.lit(0))).alias("throughput_to_capacity"),
+        sum((n > capacity).cast("int") for n in completed).alias("months_above"), sum((n < capacity).cast("int") for n in completed).alias("months_below"))
+
+
+_REVIEWED = f"date_trunc('month', DATE '{AS_OF.isoformat()}' + 1)"
+
+CAPACITY_REVIEW_SQL = f"""WITH {CLEAN_TABLES_SQL},
+months AS (SELECT unnest(generate_series({_REVIEWED} - INTERVAL 6 MONTH, {_REVIEWED} - INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS month),
+done AS (
+  SELECT c.case_manager_id, c.monthly_capacity, m.month, count(x.case_id) AS n FROM case_managers c CROSS JOIN months m
+  LEFT JOIN matters_clean x ON x.assigned_case_manager = c.case_manager_id AND x.workup_completed = 1 AND date_trunc('month', x.workup_completed_date) = m.month
+  GROUP BY ALL)
+SELECT case_manager_id, monthly_capacity, sum(n) / 6 AS avg_monthly_completions, sum(n) / 6 / nullif(monthly_capacity, 0) AS throughput_to_capacity,
+       CAST(sum(CASE WHEN n > monthly_capacity THEN 1 WHEN n <= monthly_capacity THEN 0 END) AS INTEGER) AS months_above,
+       CAST(sum(CASE WHEN n < monthly_capacity THEN 1 WHEN n >= monthly_capacity THEN 0 END) AS INTEGER) AS months_below
+FROM done GROUP BY case_manager_id, monthly_capacity"""

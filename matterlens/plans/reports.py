@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matterlens.config import AS_OF
-from matterlens.operators import cleaning, dashboard, drift, forecast, kpis, matching, outreach, pipeline, profiling, quality, survival, workload
+from matterlens.operators import cleaning, dashboard, drift, forecast, history, kpis, matching, outcomes, outreach, pipeline, profiling, quality, smoothing, survival, workload
 from matterlens.plans.output import checkpoint_dir, output_dir
 from matterlens.sources.extract import write_table
 from matterlens.sources.extract import Extract
@@ -495,6 +495,25 @@ def forecast_summary(spark: SparkSession, source_dir: str, extract: Extract | No
     return forecast.forecast_summary(unrounded, backtest, x.clients, x.clean_matters, as_of)
 
 
+def forecast_monitor(spark: SparkSession, source_dir: str, extract: Extract | None = None, key: str = "case_type") -> DataFrame:
+    """The demand forecast replayed month by month, with the months that diverged and bands from past errors."""
+    return forecast.forecast_monitor(demand_history(spark, source_dir, extract, key))
+
+
+def surge_aware_forecast(spark: SparkSession, source_dir: str, extract: Extract | None = None, key: str = "case_type",
+                         horizon: int = forecast.HORIZON, out_dir: str | None = None) -> DataFrame:
+    """Monthly demand with one-off surges marked, and a forecast by exponential smoothing that they do not distort.
+
+    Also stores its error over held-out months beside that of the ridge forecast (``backtest``).
+    """
+    series = demand_history(spark, source_dir, extract, key)
+    target = output_dir(spark, out_dir, "surge_aware_forecast", source_dir)
+    ridge = forecast.forecast_backtest(series).select("series", F.col("mae").alias("ridge_mae"))
+    write_table(smoothing.smoothing_backtest(series).join(ridge, "series"), f"{target}/backtest")
+    write_table(smoothing.surge_aware_forecast(series, horizon), f"{target}/forecast")
+    return spark.read.parquet(f"{target}/forecast").orderBy("series", "month")
+
+
 def staffing_forecast(spark: SparkSession, source_dir: str, extract: Extract | None = None) -> DataFrame:
     """Staff hours that the forecast new matters of each case type will need, by month."""
     x = _x(spark, source_dir, extract)
@@ -528,6 +547,23 @@ def client_match_review(spark: SparkSession, source_dir: str, extract: Extract |
     return matching.client_match_review(_x(spark, source_dir, extract).clients)
 
 
+def outcome_shares(spark: SparkSession, source_dir: str, extract: Extract | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Share of matters per case type that have settled, been lost, been dropped or are still open, by days since opening."""
+    return outcomes.outcome_shares(_x(spark, source_dir, extract, as_of).clean_matters, as_of)
+
+
+def capacity_review(spark: SparkSession, source_dir: str, extract: Extract | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each case manager's stated capacity against the workups they completed in the last six full months."""
+    x = _x(spark, source_dir, extract, as_of)
+    return workload.capacity_review(x.case_managers, x.clean_matters, as_of)
+
+
+def point_in_time_features(spark: SparkSession, source_dir: str, extract: Extract | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """What was known about every unfinished matter at each month end."""
+    x = _x(spark, source_dir, extract, as_of)
+    return history.point_in_time_features(x.clean_matters, x.activities, x.case_documents, x.medical_records, as_of)
+
+
 # Reference SQL of the reports above, over the raw tables as views.
 REFERENCE_SQL: dict[str, str] = {
     "client_crosswalk": cleaning.CLIENT_CROSSWALK_SQL,
@@ -603,6 +639,9 @@ REFERENCE_SQL: dict[str, str] = {
     "call_activity_summary": outreach.CALL_ACTIVITY_SUMMARY_SQL,
     "mix_adjusted_completion": pipeline.MIX_ADJUSTED_COMPLETION_SQL,
     "completion_curve": survival.COMPLETION_CURVE_SQL,
+    "outcome_shares": outcomes.OUTCOME_SHARES_SQL,
+    "capacity_review": workload.CAPACITY_REVIEW_SQL,
+    "point_in_time_features": history.POINT_IN_TIME_FEATURES_SQL,
     "intake_drift": drift.INTAKE_DRIFT_SQL,
     "records_followup_compliance": workload.RECORDS_FOLLOWUP_COMPLIANCE_SQL,
 }

@@ -20,6 +20,10 @@ from matterlens.config import AS_OF
 from matterlens.schema import TABLES
 
 
+# What the parser puts in place of an unquoted empty field; no text file holds it.
+_NO_VALUE = "\0"
+
+
 class ExtractSchemaError(ValueError):
     """A table's columns or types differ from its fixed schema."""
 
@@ -49,7 +53,13 @@ def _read_parquet(spark: SparkSession, path: str, table: str, expected: T.Struct
 
 
 def _read_csv(spark: SparkSession, path: str, table: str, expected: T.StructType) -> DataFrame:
-    header = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path).columns
+    """Read standard CSV; quoted fields may hold line breaks.
+
+    An unquoted empty field is NULL and ``""`` an empty string.  As only the text
+    before a line break tells whether it ends a row, one task reads each file: give
+    a large table as a folder of part files.
+    """
+    header = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').option("multiLine", True).csv(path).columns
     _check_columns(table, header, expected)
     by_name = {f.name: f for f in expected.fields}
     in_file_order = T.StructType([by_name[c] for c in header])
@@ -59,8 +69,10 @@ def _read_csv(spark: SparkSession, path: str, table: str, expected: T.StructType
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
-        .option("nullValue", "")
+        .option("nullValue", _NO_VALUE)
+        .option("emptyValue", "")
         .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matterlens.schema import ACTIVITIES
+from matterlens.streaming.state import state_on_disk
 
 _SUMS = "case_id string, touchpoints long, logged_minutes long, last_activity_date date"
 
@@ -25,8 +26,7 @@ def follow_activities(spark: SparkSession, files: str, out_dir: str, files_per_b
     """Take in all activity files that match ``files`` and were not taken in before under ``out_dir``.
 
     New activities arrive as new files.  The ids seen so far are kept in the
-    stream's state, which grows with the activities; on a cluster, choose Spark's
-    RocksDB state store so that it lies on disk.
+    stream's state, which grows with the activities and lies on disk.
     """
 
     def store(batch: DataFrame, number: int) -> None:
@@ -35,8 +35,9 @@ def follow_activities(spark: SparkSession, files: str, out_dir: str, files_per_b
 
     arriving = spark.readStream.schema(ACTIVITIES).option("maxFilesPerTrigger", files_per_batch).parquet(files)
     fresh = arriving.select("activity_id", "case_id", "activity_date", "duration_minutes").dropDuplicates(["activity_id"])
-    query = fresh.writeStream.foreachBatch(store).option("checkpointLocation", f"{out_dir}/progress").trigger(availableNow=True).start()
-    query.awaitTermination()
+    with state_on_disk(spark):
+        query = fresh.writeStream.foreachBatch(store).option("checkpointLocation", f"{out_dir}/progress").trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def case_activity(spark: SparkSession, out_dir: str) -> DataFrame:

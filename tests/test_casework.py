@@ -11,6 +11,7 @@ import shutil
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from matterlens.operators import matching, quarantine, survival, workload
 from matterlens.operators.stages import load_stages, stage_history
@@ -101,6 +102,32 @@ def test_stage_history_keeps_changes_only(spark, scratch):
     assert ("B", None, may, july) in load(july, [("B", "Intake")])
 
 
+def test_numbers_of_any_size_and_single_nulls_are_exported(spark, scratch):
+    numbers = [1.5e21, -3e20, 5e-5, -1.25e-7, 12345678.9, 0.0, 123.456, 1.7976931348623157e308, 4.9e-324, None]
+    both = spark.createDataFrame([(x, "x") for x in numbers], "x double, t string").coalesce(1)
+    assert casework.write_csv(both, f"{scratch}/both") == len(numbers)
+    with open(glob.glob(f"{scratch}/both/*.csv")[0], newline="") as lines:
+        text = [x for x, _ in csv.reader(lines)][1:]
+    assert [float(x) if x else None for x in text] == numbers and not any("E" in x for x in text)
+    # Awkward text made up for the test.
+    one = spark.createDataFrame([("a",), (None,), ("",), ('b\r\n"',), (None,)], "`t,x` string").coalesce(1)
+    assert casework.write_csv(one, f"{scratch}/one") == 5
+    with open(glob.glob(f"{scratch}/one/*.txt")[0], newline="") as lines:
+        assert lines.read() == '"t,x"\na\n\n""\n"b\r\n"""\n\n'
+
+
+def test_exported_line_breaks_load_again(spark, scratch):
+    raw = read_table(spark, SMALL, "claimants")
+    # Awkward text made up for the test.
+    awkward = raw.withColumn("last_name", F.concat("last_name", F.lit('\n"x",\r\n'))).withColumn("email", F.when(F.col("email").isNotNull(), F.lit("")))
+    assert casework.write_csv(awkward, f"{scratch}/claimants.csv") == raw.count()
+    loaded = read_table(spark, scratch, "claimants", "csv")
+    assert loaded.exceptAll(awkward).isEmpty() and awkward.exceptAll(loaded).isEmpty()
+    casework.write_csv(awkward.withColumn("date_of_birth", F.lit("then")), f"{scratch}/claimants.csv")
+    with pytest.raises(Exception, match="then"):
+        read_table(spark, scratch, "claimants", "csv").collect()
+
+
 def test_csv_export_keeps_every_value(spark, scratch, monkeypatch):
     # Awkward text made up for the test.
     values = [' a, "b"\\', "two\nlines", "cr\rhere", "\ttab ", "", None, '"', "\\"]
