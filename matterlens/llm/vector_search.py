@@ -21,20 +21,26 @@ from pyspark.sql import functions as F
 from matterlens.llm.storage import read_table, stored
 
 _BLOCK_ROWS = 16_384
-_PARTS_PER_BLOCK = 8  # as many query blocks as there are index blocks, times this
-_LARGEST = 2.0 ** 24
+_BLOCK_QUERIES = 2048  # every block of queries is sent to every index block
+_LARGEST = 2.0 ** 31  # products of larger whole numbers leave a long
 
 
 def quantise(vectors: DataFrame, levels: int = 64) -> DataFrame:
     """``vec_id, size, components``: floor(levels * x) of each component as a double.
 
-    Vectors that are null or empty, or hold a null, non-finite or huge component
-    (2^24 or more after scaling, where scores could leave a long), are left out.
+    Vectors that are null or empty, or hold a null or non-finite component, are
+    left out.  A component of 2^31 or more after scaling is an error, as its scores
+    would leave a long.
     """
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * levels))
-    usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double") * levels) < _LARGEST, F.lit(False)))
+    usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    too_large = F.raise_error(F.lit(f"a vector has a component of {_LARGEST / levels:.0f} or more in size: scores would not fit a long"))
+
+    def scaled(x: Column) -> Column:
+        whole = F.floor(x.cast("double") * levels)
+        return F.when(F.abs(whole) < _LARGEST, whole).otherwise(too_large.cast("long"))
+
     return vectors.where(usable & (F.size("embedding") > 0)).select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.size("embedding").alias("size"), scaled.cast("array<int>").alias("components")
+        F.col("vec_id").cast("long").alias("vec_id"), F.size("embedding").alias("size"), F.transform("embedding", scaled).alias("components")
     )
 
 
@@ -145,9 +151,10 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
                 rows[own] = 1
                 score = add_slices(query, slices, flipped)
                 best = top_rows(score, allowed, k)
-                shift = int(query @ base) + largest * int(query[query < 0].sum())
-                value = sum(((digit[best // 64] >> (best % 64).astype(np.uint64)) & np.uint64(1)).astype(np.int64) << d for d, digit in enumerate(score))
-                found.append((np.full(len(best), query_id), ids[best], value + np.full(len(best), shift)))
+                whole = np.int64 if len(score) < 63 else object  # the sum may be longer than the score
+                shift = int(query.astype(whole) @ base.astype(whole)) + largest * int(query[query < 0].sum())
+                value = sum(((digit[best // 64] >> (best % 64).astype(np.uint64)) & np.uint64(1)).astype(whole) << d for d, digit in enumerate(score))
+                found.append((np.full(len(best), query_id), ids[best], value + np.full(len(best), shift, whole)))
             columns = [np.concatenate(c) for c in zip(*found)]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
@@ -165,14 +172,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, levels: int = 64) -
     that take no part.
     """
     rows = quantise(vectors, levels).where("vec_id is not null").distinct()
-    counted = {r["size"]: r["count"] for r in rows.groupBy("size").count().collect()}
+    counted = {r["size"]: r for r in rows.groupBy("size").agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_query).alias("queries")).collect()}
     if not counted:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    blocks = F.create_map(*(F.lit(x) for size, n in counted.items() for x in (size, -(-n // _BLOCK_ROWS))))
+
+    def cut(counts: str, most: int) -> Column:
+        return F.create_map(*(F.lit(x) for size, n in counted.items() for x in (size, max(1, -(-n[counts] // most)))))
+
+    blocks = cut("rows", _BLOCK_ROWS)
     placed = rows.withColumn("blocks", blocks[F.col("size")])
     numbered = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
     index = stored(numbered.drop("blocks").groupBy("size", "block").applyInArrow(_slice_block, _INDEX), "bit-slices")
-    asked = placed.where(is_query).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("blocks") * _PARTS_PER_BLOCK))
+    asked = placed.where(is_query).withColumn("part", F.pmod(F.xxhash64("vec_id"), cut("queries", _BLOCK_QUERIES)[F.col("size")]))
     queries = stored(
         asked.drop("blocks").groupBy("size", "part").applyInArrow(_query_block, _QUERIES), "query-blocks"
     )
