@@ -22,6 +22,7 @@ from matterlens.llm.storage import read_table
 
 _KEPT_CHUNKS = 600_000
 _KEPT_STATES = 300_000
+_LONGEST_KEPT = 64
 
 
 class PieceCodec:
@@ -109,21 +110,24 @@ class PieceCodec:
     def digest(self, text: str) -> tuple[int, str, str]:
         """Number of ids with the end id, and SHA-256 of the ids and of the text decoded from them.
 
-        Each distinct chunk is decoded from its ids when it is first met, so
-        the chunks of the text, put together again, are its decoded text.
+        Chunks are encoded, decoded and remembered one by one; what they decode
+        to, put together again, is the decoded text.
         """
         self._chunks.trim()
-        chunks = words(text)
-        ids = "".join(map(self._chunks.__getitem__, chunks)) + str(self.rules.vocabulary.end_id)
+        coded = [*map(self._chunks.__getitem__, words(text))]
+        ids = "".join([ids for ids, _ in coded]) + str(self.rules.vocabulary.end_id)
         return (
             ids.count(" ") + 1,
             hashlib.sha256(ids.encode("ascii")).hexdigest(),
-            hashlib.sha256(" ".join(chunks).replace(BLANK, " ").encode("utf-8")).hexdigest(),
+            hashlib.sha256(" ".join([decoded for _, decoded in coded]).encode("utf-8")).hexdigest(),
         )
 
 
 class _Chunks(dict):
-    """The ids of the chunks met so far as text, a blank after each."""
+    """The ids of the chunks met so far as text, a blank after each, and the text decoded from them.
+
+    Long chunks hardly come again and are not kept.
+    """
 
     def __init__(self, codec: PieceCodec):
         super().__init__()
@@ -136,12 +140,12 @@ class _Chunks(dict):
         if len(self.codec._states) > _KEPT_STATES:
             self.codec.forget_states()
 
-    def __missing__(self, word: str) -> str:
+    def __missing__(self, word: str) -> tuple[str, str]:
         ids, names = self.codec.encode_chunk(BLANK + word), self.codec._names
-        if self.codec.decode(ids) != word.replace(BLANK, " "):
-            raise ValueError(f"the ids of {word!r} do not decode to it")
-        text = self[word] = "".join([names[i] for i in ids])
-        return text
+        coded = "".join([names[i] for i in ids]), self.codec.decode(ids)
+        if len(word) <= _LONGEST_KEPT:
+            self[word] = coded
+        return coded
 
 
 _WORKER: dict[Vocabulary, PieceCodec] = {}

@@ -24,6 +24,7 @@ import sentencepiece
 BLANK = "▁"
 _RUNS = re.compile(f"{BLANK}+[^{BLANK}]*")
 _START = -1
+_KEPT_PAIRS = 1_000_000
 
 
 def default_model() -> str:
@@ -82,6 +83,8 @@ class PieceRules:
         """Whether ``right`` may follow ``left`` (``START``: begin a chunk) in an encoding."""
         known = self._pairs.get((left, right))
         if known is None:
+            if len(self._pairs) >= _KEPT_PAIRS:
+                self._pairs.clear()
             pieces = self.vocabulary.pieces
             want = [pieces[right]] if left == _START else [pieces[left], pieces[right]]
             known = self._pairs[(left, right)] = self.merge("".join(want)) == want
