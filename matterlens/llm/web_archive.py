@@ -14,25 +14,109 @@ import hashlib
 import html
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|head)\b.*?</\1\s*>", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|blockquote|pre)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>", re.I)
-_ANY_TAG = re.compile(r"</?[a-zA-Z!?](?:\"[^\"]*\"|'[^']*'|[^'\">])*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_HIDDEN = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "template", "noscript", "head")}
+_BLOCKS = set("p div br h1 h2 h3 h4 h5 h6 li ul ol tr table article section header footer nav blockquote pre".split())
+_TAG = re.compile(r"<(?:(/?)([a-zA-Z]\w*)|/?[!?])")
+_MARK = re.compile("['\">]")
+_TITLE, _TITLE_END = re.compile(r"<title\b", re.I), re.compile(r"</title\s*>", re.I)
+_LANGUAGE = re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+_LINK_TAG, _LINK = re.compile(r"<a\b", re.I), re.compile(r"\bhref\s*=\s*", re.I)
+_BARE = re.compile(r"[^\s>]+")
 _SPACES = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r"\s*\n\s*")
 
 
+def _tag_ends(page: str) -> tuple[list[int], list[int]]:
+    """The places of all quotes and ``>``, and where a tag ends that comes to each of them outside quotes (-1: nowhere).
+
+    Found from the last to the first, so the time is that of one reading, however many tags never end.
+    """
+    marks = [mark.start() for mark in _MARK.finditer(page)]
+    ends, following = [-1] * (len(marks) + 1), {}
+    for k in range(len(marks) - 1, -1, -1):
+        mark = page[marks[k]]
+        ends[k] = marks[k] if mark == ">" else ends[following[mark] + 1] if mark in following else -1
+        following[mark] = k
+    return marks, ends
+
+
 def plain_text(page: str) -> str:
-    """The visible text of a page, a line per block; scripts, styles, comments and the head are left out."""
-    page = _ANY_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page).replace("\n", " ")))
-    return _LINES.sub("\n", _SPACES.sub(" ", html.unescape(page))).strip()
+    """The visible text of a page, a line per block; scripts, styles, comments and the head are left out.
+
+    A comment, element or tag that never ends hides nothing but its own mark-up.
+    """
+    marks, ends = _tag_ends(page)
+    unclosed, parts, at = set(), [], 0
+
+    def closing(kind: str, start: int) -> int:
+        """Where the hidden part ends that begins at ``start``; once none is found, no later one ends either."""
+        if kind in unclosed:
+            return -1
+        if kind == "comment":
+            end = page.find("-->", start + 4) + 3
+        else:
+            found = _HIDDEN[kind].search(page, start)
+            end = found.end() if found else 2
+        if end == 2:
+            unclosed.add(kind)
+            return -1
+        return end
+
+    while tag := _TAG.search(page, at):
+        start, name = tag.start(), (tag[2] or "").lower()
+        kind = "comment" if page.startswith("<!--", start) else name if name in _HIDDEN and not tag[1] else None
+        end, between = (closing(kind, start), " ") if kind else (-1, "")
+        if end < 0:
+            end, between = ends[bisect_left(marks, start)] + 1 or tag.end(), "\n" if name in _BLOCKS else ""
+            if end == tag.end() and page[end - 1] != ">":
+                between = tag[0]
+        parts += [page[at:start].replace("\n", " "), between]
+        at = end
+    parts.append(page[at:].replace("\n", " "))
+    return _LINES.sub("\n", _SPACES.sub(" ", html.unescape("".join(parts)))).strip()
+
+
+def page_title(page: str) -> str:
+    """The text of the first title."""
+    start = _TITLE.search(page)
+    begin = page.find(">", start.end()) + 1 if start else 0
+    end = _TITLE_END.search(page, begin) if begin else None
+    return page[begin:end.start()] if end else ""
+
+
+def page_language(page: str) -> str:
+    """The language that the ``html`` tag names."""
+    tags = re.finditer(r"<html\b[^>]*", page, re.I)
+    return next((found[1] for tag in tags if (found := _LANGUAGE.search(page, tag.start(), tag.end()))), "")
+
+
+def page_links(page: str) -> Iterator[str]:
+    """The targets of all links in order."""
+    at, tag_end, unclosed = 0, -1, set()
+    while tag := _LINK_TAG.search(page, at):
+        if tag_end < tag.end():
+            tag_end = page.find(">", tag.end())
+            tag_end = len(page) if tag_end < 0 else tag_end
+        at = tag_end
+        if link := _LINK.search(page, tag.end(), tag_end):
+            at = begin = link.end()
+            quote = page[begin:begin + 1]
+            if quote in ("'", '"') and quote not in unclosed:
+                end = page.find(quote, begin + 1)
+                if end >= 0:
+                    at = end + 1
+                    yield page[begin + 1:end]
+                    continue
+                unclosed.add(quote)
+            if bare := _BARE.match(page, begin):
+                at = bare.end()
+                yield bare[0]
 
 
 def block_digest(block: bytes) -> str:
@@ -46,11 +130,10 @@ def _one_line(value: str) -> str:
 
 def metadata_block(response: dict, page: str) -> str:
     """The fields of a metadata record, one ``name: value`` a line."""
-    title, language = _TITLE.search(page), _LANGUAGE.search(page)
-    fields = [("title", _one_line(title[1]) if title else ""), ("language", language[1] if language else "")]
+    fields = [("title", _one_line(page_title(page))), ("language", page_language(page))]
     fields += [("source-header", line) for line in (response["http_headers"] or "").splitlines() if line.strip()]
     fields += [("source-block-digest", response["block_digest"] or ""), ("source-payload-digest", response["payload_digest"] or "")]
-    fields += [("outlink", _one_line("".join(link))) for link in _LINK.findall(page)]
+    fields += [("outlink", _one_line(link)) for link in page_links(page)]
     return "".join(f"{name}: {value}\r\n" for name, value in fields if value)
 
 
