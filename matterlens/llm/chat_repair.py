@@ -6,26 +6,31 @@ turn before it, given another role, or preceded by an empty turn.  Dynamic
 programming over the automaton of legal turns finds the cheapest set of repairs.
 
 The messages of a chat are numbered in order, and long chats are cut into
-segments of ``SEGMENT`` messages.  A segment is summed up by
-the least cost from each state at its start to each state at its end; those
-small tables decide the states at all cuts, and every segment is then repaired
-on its own.  The rendered chat is returned as one fragment per message, to be
-put together in order, so no row grows with the length of a chat.
+segments of ``SEGMENT`` messages, of which only the roles are gathered.  A segment
+is summed up by the least cost from each state at its start to each state at its
+end; those small tables decide the states at all cuts, and every segment is then
+repaired on its own.  The rendered chat is returned as one fragment per message,
+to be put together in order, so no row holds more than one message's text.
+
+Turns are set apart by markers such as ``<|user|>``.  Where a text holds the
+beginning of a marker, a backslash is put into it, so no message can pass for
+other turns; ``read_turns`` takes it out again.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from matterlens.llm.storage import read_table, stored
 
-SEGMENT = 256
+SEGMENT = 4096
 _OPENING = 200  # characters of a text that decide its order within a turn
 ROLES = ("system", "user", "assistant")
 _START, _SYSTEM, _USER, _ASSISTANT = range(4)  # states: the role of the turn so far last
@@ -95,6 +100,17 @@ def _turn(role: int, text: str = "") -> str:
 
 
 _END = "<|end|>\n"
+_RENDERED = re.compile(r"<\|(\w+)\|>\n(.*?)<\|end\|>\n", re.S)
+
+
+def escaped(text: Column) -> Column:
+    """A text in which no marker can begin."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
+def read_turns(rendered: str) -> list[tuple[str, str]]:
+    """The roles and texts of a rendered chat."""
+    return [(role, re.sub(r"<\\(\\*)\|", r"<\1|", text)) for role, text in _RENDERED.findall(rendered)]
 
 
 @F.pandas_udf(LongType())
@@ -138,11 +154,11 @@ def number_messages(messages: DataFrame) -> DataFrame:
     return placed.select("conv_id", (F.col("place") + F.coalesce("earlier", F.lit(0))).alias("place"), "message")
 
 
-def chat_segments(messages: DataFrame) -> DataFrame:
-    """``conv_id, segment, messages``: every chat in pieces of ``SEGMENT`` messages, the last one may be shorter."""
+def chat_segments(numbered: DataFrame) -> DataFrame:
+    """``conv_id, segment, roles``: the roles of numbered messages in pieces of ``SEGMENT``, the last one may be shorter."""
     segment = F.floor(F.col("place") / SEGMENT).alias("segment")
-    numbered = F.sort_array(F.collect_list(F.struct("place", "message"))).alias("numbered")
-    return number_messages(messages).groupBy("conv_id", segment).agg(numbered).select("conv_id", "segment", F.col("numbered.message").alias("messages"))
+    ordered = F.sort_array(F.collect_list(F.struct("place", "message.known")))
+    return numbered.groupBy("conv_id", segment).agg(ordered["known"].alias("roles"))
 
 
 def repair_chats(messages: DataFrame, costs: RepairCosts = RepairCosts()) -> DataFrame:
@@ -158,7 +174,8 @@ def repair_chats(messages: DataFrame, costs: RepairCosts = RepairCosts()) -> Dat
     a ``conv_id`` are one chat.
     """
     options = _options(costs)
-    segments = stored(chat_segments(messages), "chat-segments")
+    numbered = number_messages(messages)
+    segments = stored(chat_segments(numbered), "chat-segments")
 
     @F.pandas_udf("array<long>")
     def crossing(roles: pd.Series) -> pd.Series:
@@ -181,35 +198,35 @@ def repair_chats(messages: DataFrame, costs: RepairCosts = RepairCosts()) -> Dat
 
         return tables.map(choose)
 
-    @F.pandas_udf("array<struct<place:int,repaired_role:string,action:string,empty_turns:int,rendered:string>>")
-    def repaired(roles: pd.Series, texts: pd.Series, entry: pd.Series, end: pd.Series, last: pd.Series) -> pd.Series:
-        def repair(names, words, start, at, closes) -> list[dict]:
+    @F.pandas_udf("array<struct<number:int,repaired_role:string,action:string,empty_turns:int,before:string,after:string>>")
+    def repaired(roles: pd.Series, entry: pd.Series, end: pd.Series, last: pd.Series) -> pd.Series:
+        def repair(names, start, at, closes) -> list[dict]:
             names = list(names)
             _, steps = _best(names, start, options)
             rows = []
-            for place in range(len(names) - 1, -1, -1):
-                before, now, _, merged, empty = steps[place][at]
-                text = "\n\n" + words[place] if merged else "".join([*([_END] if before else []), *(_turn(r) + _END for r in empty), _turn(now, words[place])])
-                if closes and place == len(names) - 1:
-                    text += _END + "".join(_turn(r) + _END for r in _ending(now))
-                done = [w for w, is_so in (("relabel", names[place] != ROLES[now - 1]), ("merge", merged)) if is_so]
-                rows.append({"place": place, "repaired_role": ROLES[now - 1], "action": "+".join(done) or "keep", "empty_turns": len(empty), "rendered": text})
-                at = before
+            for number in range(len(names) - 1, -1, -1):
+                state, now, _, merged, empty = steps[number][at]
+                before = "\n\n" if merged else "".join([*([_END] if state else []), *(_turn(r) + _END for r in empty), _turn(now)])
+                after = _END + "".join(_turn(r) + _END for r in _ending(now)) if closes and number == len(names) - 1 else ""
+                done = [w for w, is_so in (("relabel", names[number] != ROLES[now - 1]), ("merge", merged)) if is_so]
+                rows.append({"number": number, "repaired_role": ROLES[now - 1], "action": "+".join(done) or "keep", "empty_turns": len(empty), "before": before, "after": after})
+                at = state
             return rows[::-1]
 
-        return pd.Series([repair(*row) for row in zip(roles, texts, entry, end, last)])
+        return pd.Series([repair(*row) for row in zip(roles, entry, end, last)])
 
-    crossed = segments.select("conv_id", "segment", crossing(F.col("messages.known")).alias("costs"))
+    crossed = segments.select("conv_id", "segment", crossing("roles").alias("costs"))
     chosen = crossed.groupBy("conv_id").agg(cuts_input().alias("tables")).select(
         F.col("conv_id").alias("of"), F.explode(cuts("tables")).alias("cut")
     )
     plan = chosen.select("of", F.col("cut.segment").alias("part"), "cut.entry", "cut.exit", "cut.last")
     joined = segments.join(plan, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("segment") == F.col("part")))
-    rows = joined.select("conv_id", "segment", "messages", F.explode(repaired(F.col("messages.known"), F.col("messages.text"), "entry", "exit", "last")).alias("now"))
-    source = F.get("messages", F.col("now.place"))
-    turn = F.when(source["turn"] < (1 << 62), source["turn"])
-    place = F.col("segment") * SEGMENT + F.col("now.place")
-    return rows.select("conv_id", turn.alias("turn"), place.alias("place"), source["role"].alias("role"), "now.repaired_role", "now.action", "now.empty_turns", "now.rendered")
+    repairs = joined.select("of", "segment", F.explode(repaired("roles", "entry", "exit", "last")).alias("now")).select(
+        "of", (F.col("segment") * SEGMENT + F.col("now.number")).alias("at"), "now")
+    rows = numbered.join(repairs, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("place") == F.col("at")))
+    turn = F.when(F.col("message.turn") < (1 << 62), F.col("message.turn"))
+    rendered = F.concat("now.before", escaped(F.col("message.text")), "now.after")
+    return rows.select("conv_id", turn.alias("turn"), "place", "message.role", "now.repaired_role", "now.action", "now.empty_turns", rendered.alias("rendered"))
 
 
 def cuts_input():
