@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 _CLAUSE_END = r"(?<=[.!?;:,|]) "
 _LONGEST = 32  # characters of a leaf
+_SHORT = 512  # characters of a text that is also compared by pieces of words
+_PIECE = r"(?s)\s*\S{1,4}|\s+"
 _BLOCK = rf"(?s).{{8,{_LONGEST}}}?\n|.{{1,{_LONGEST}}}"
 
 
@@ -46,6 +48,15 @@ def block_digests(text: Column) -> Column:
     )
 
 
+def word_pieces(text: Column) -> Column:
+    """Hashes of a short text's words, in pieces of a few letters; null for longer texts.
+
+    A short text has few blocks, and one edit can touch them all.
+    """
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0)), lambda piece: F.xxhash64(piece))
+    return F.when(F.length(text) <= _SHORT, pieces)
+
+
 def _digest(children: Column) -> Column:
     return F.sha2(F.array_join(children.cast("array<string>"), " "), 256)
 
@@ -79,15 +90,22 @@ def _unmatched(a: Column, b: Column) -> Column:
     return F.aggregate(F.sort_array(F.concat(marked(a, 1), marked(b, -1))), start, count, lambda end: end["unmatched"] + F.abs(end["surplus"]))
 
 
-def likeness(leaves: Column, other: Column) -> Column:
+def _shared(a: Column, b: Column) -> Column:
+    both, unmatched = F.size(a) + F.size(b), _unmatched(a, b)
+    share = (both - unmatched) / (both + unmatched)  # shared pairs among all values, a pair counted once
+    return F.least(share, both / (both + 1.0))
+
+
+def likeness(leaves: Column, other: Column, pieces: Column | None = None, other_pieces: Column | None = None) -> Column:
     """Share of the blocks of two texts that both have; 1 for equal texts only, 0 if none is shared.
 
-    A block counts as often as it occurs.
+    A block counts as often as it occurs.  Given the :func:`word_pieces` of both,
+    two short texts are as like as their blocks or their pieces, whichever is more.
     """
-    a, b = (F.flatten(F.flatten(F.flatten(x))) for x in (leaves, other))
-    both, unmatched = F.size(a) + F.size(b), _unmatched(a, b)
-    share = (both - unmatched) / (both + unmatched)  # shared pairs among all blocks, a pair counted once
-    return F.when(leaves == other, 1.0).otherwise(F.least(share, both / (both + 1.0)))
+    share = _shared(*(F.flatten(F.flatten(F.flatten(x))) for x in (leaves, other)))
+    if pieces is not None:
+        share = F.greatest(share, F.when(pieces.isNotNull() & other_pieces.isNotNull() & (F.size(pieces) + F.size(other_pieces) > 0), _shared(pieces, other_pieces)))
+    return F.when(leaves == other, 1.0).otherwise(share)
 
 
 def changed_paragraphs(leaves: Column, other: Column) -> Column:

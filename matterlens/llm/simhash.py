@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matterlens.llm.components import connected_components
+from matterlens.functions.components import connected_components
 from matterlens.llm.storage import read_table, stored
 
 BITS = 64
@@ -122,7 +122,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     """
     marked = stored(fingerprints(documents, shingle_words), "fingerprints")
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
-    parts = connected_components(link_fingerprints(distinct, max_distance))
+    parts = connected_components(link_fingerprints(distinct, max_distance), stored)
     grouped = distinct.join(parts, distinct.fingerprint == parts.node, "left").select(
         "fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root")
     )

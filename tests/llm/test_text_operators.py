@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from matterlens.llm import mixing, simhash
-from matterlens.llm.fingerprints import block_digests, changed_paragraphs, likeness, root
+from matterlens.llm.fingerprints import block_digests, changed_paragraphs, likeness, root, word_pieces
 from matterlens.llm.piece_codec import codec_digests, decode_documents, encode_documents
 from matterlens.llm.pieces import default_model
 from matterlens.llm.token_counts import count_tokens
@@ -157,3 +157,23 @@ def test_empty_tables_give_empty_results(documents):
     for result in (codec_digests(none, default_model()), count_tokens(none, default_model()), simhash.near_duplicates(none),
                    mixing.mix_report(none), mixing.mix_documents(none), encode_documents(none, default_model())):
         assert result.count() == 0
+
+
+def test_short_texts_stay_like_their_edited_form(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("abcdefgh  ") for _ in range(n)) for n in range(20, 700, 9)] + ["x" * 20, "ab" * 200]
+    rows = [(t, t[:len(t) - len(t) // 4] + "Z" * (len(t) // 4), "Q" * len(t)) for t in texts]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    like = lambda x, y: likeness(*(block_digests(F.col(c)) for c in (x, y)), *(word_pieces(F.col(c)) for c in (x, y)))
+    for row, near, far, same in df.select("a", like("a", "b"), like("a", "c"), like("a", "a")).collect():
+        assert near > 0.25 and far == 0 and same == 1, row
+
+
+def test_memory_for_long_words_stays_level():
+    from matterlens.llm import piece_codec, pieces
+
+    codec = piece_codec.PieceCodec(pieces.Vocabulary.load(default_model()))
+    rng = random.Random(3)
+    for _ in range(50):
+        codec.digest("".join(rng.choice("abcde") for _ in range(2000)) + " word")
+    assert sum(map(len, codec._chunks)) < 100
