@@ -3,7 +3,8 @@
 The kernel of two strings counts the four-letter subsequences they share, a
 subsequence weighing less the wider it is spread, so an insult with inserted or
 changed letters still resembles the plain one.  Marks inside words and blanks
-between single letters do not count as letters at all.  A text is compared stretch by
+between single letters do not count as letters at all, and long words are also read
+by every second and every third letter.  A text is compared stretch by
 stretch (``STRETCH`` characters, at every position) with a few landmark strings;
 the Nystroem method turns these kernel values into coordinates in which a linear
 support vector machine is trained.
@@ -36,8 +37,10 @@ from matterlens.llm.storage import read_table, stored
 
 STRETCH = 20
 _DECAY = 0.7
-_STEPS = (1, 2)  # a subsequence's next letter is at most this far on
+_STEPS = (1, 2, 3)  # how far on a subsequence's next letter may be, so up to two letters between are bridged
+_SPREAD = (2, 3)  # words are also read by every second and every third letter
 _CLASSES = 32
+_BLANK = 26
 _TABLE = _CLASSES ** 4
 _GRAM = 5
 _PART = 1 << 20
@@ -49,7 +52,7 @@ def _letter_classes() -> np.ndarray:
     classes = np.array([28 + k % 4 if chr(k).isalpha() else -1 for k in range(0x250)], np.int32)
     classes[97:123] = np.arange(26)
     classes[48:58] = 27
-    classes[[9, 10, 11, 12, 13, 32]] = 26
+    classes[[9, 10, 11, 12, 13, 32]] = _BLANK
     return classes
 
 
@@ -69,14 +72,29 @@ def letter_classes(text: str) -> tuple[np.ndarray, np.ndarray]:
     return classes[places], places
 
 
-def _subsequences(letters: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+def thinned_words(letters: np.ndarray) -> np.ndarray:
+    """Every second and every third letter of each word of a plain text, from each possible first letter on.
+
+    Only words that keep four letters, as many as a subsequence has, are of use.
+    """
+    blanks = np.flatnonzero(letters == _BLANK)
+    sizes = np.diff(blanks, append=len(letters))
+    size, place = np.repeat(sizes, sizes) - 1, np.arange(len(letters)) - np.repeat(blanks, sizes) - 1
+    long = size > 3 * min(_SPREAD)
+    letters, size, place = letters[long], size[long], place[long]
+    read = [letters[((place < 0) | (place % step == first)) & (size > first + 3 * step)] for step in _SPREAD for first in range(step)]
+    return np.concatenate([*read, [_BLANK]])
+
+
+def _subsequences(letters: np.ndarray, steps: tuple[int, ...] = _STEPS) -> Iterator[tuple[np.ndarray, float]]:
     """Numbers of the subsequences that start at each position, and their weight, by step sizes."""
-    n = len(letters)
-    for a, b, c in product(_STEPS, repeat=3):
+    letters, n = letters.astype(np.int64), len(letters)
+    pairs = {step: letters[:-step] * _CLASSES + letters[step:] for step in steps}
+    heads = {step: pair * _CLASSES ** 2 for step, pair in pairs.items()}
+    for a, b, c in product(steps, repeat=3):
         end = n - a - b - c
         if end > 0:
-            first = letters[:end] * _CLASSES + letters[a:a + end]
-            yield (first * _CLASSES + letters[a + b:a + b + end]) * _CLASSES + letters[a + b + c:], _DECAY ** (a + b + c - 3)
+            yield heads[a][:end] + pairs[c][a + b:], _DECAY ** (a + b + c - 3)
 
 
 def features(text: str) -> dict[int, float]:
@@ -102,28 +120,38 @@ class ToxicityModel:
     slope: float = 1.0
     shift: float = 0.0
 
-    def worst_stretches(self, text: str, most: int = 1) -> list[tuple[float, int]]:
-        """The highest margins of stretches of a plain text that do not overlap, and where each begins."""
-        letters, places = letter_classes(text)
+    def _worst(self, letters: np.ndarray, most: int = 1, steps: tuple[int, ...] = _STEPS) -> list[tuple[float, int]]:
+        """The highest margins of stretches of letters that do not overlap, and the number of their first letter."""
         found = []
         for start in range(0, max(1, len(letters)), _PART):
-            part = letters[start:start + _PART + STRETCH]
+            part = letters[start:start + _PART + STRETCH + 3 * max(steps)]
             gained = np.zeros(len(part) + 1)
-            for numbers, weight in _subsequences(part):
+            for numbers, weight in _subsequences(part, steps):
                 gained[1:len(numbers) + 1] += weight * self.table[numbers]
-            total = np.cumsum(gained)
+            total = np.cumsum(gained)[:_PART + STRETCH + 1]
             reach = total[STRETCH:] - total[:-STRETCH] if len(total) > STRETCH else total[-1:]
             for _ in range(most):
                 k = int(np.argmax(reach))
                 if reach[k] == -np.inf:
                     break
-                found.append((float(reach[k]) + self.offset, int(places[start + k]) if len(places) else 0))
+                found.append((float(reach[k]) + self.offset, start + k))
                 reach[max(0, k - STRETCH):k + STRETCH] = -np.inf
         return sorted(found, reverse=True)[:most]
 
+    def worst_stretches(self, text: str, most: int = 1) -> list[tuple[float, int]]:
+        """The highest margins of stretches of a plain text that do not overlap, and where each begins."""
+        letters, places = letter_classes(text)
+        return [(margin, int(places[k]) if len(places) else 0) for margin, k in self._worst(letters, most)]
+
     def score(self, text: str) -> float:
-        """Between 0 and 1, higher if the text is likelier to be toxic."""
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * self.worst_stretches(plain(text))[0][0] + self.shift))))
+        """Between 0 and 1, higher if the text is likelier to be toxic.
+
+        A word with a letter or two put between all its letters shows whole when only
+        every second or third one is read, so these readings count as well.
+        """
+        letters = letter_classes(plain(text))[0]
+        margin = max(self._worst(letters)[0][0], self._worst(thinned_words(letters), steps=_STEPS[:2])[0][0])
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * margin + self.shift))))
 
 
 def choose_landmarks(sample: DataFrame, most: int) -> list[str]:
@@ -254,7 +282,7 @@ def _worst_stretches(sample: DataFrame, model: ToxicityModel, most: int = 5) ->
             worst = [shared.value.worst_stretches(t, most if label == 1 else 1) for t, label in zip(texts, batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1), pa.array([[m for m, _ in w] for w in worst], pa.list_(pa.float64())),
-                 pa.array([[t[at:at + STRETCH + 2] for _, at in w] for t, w in zip(texts, worst)], pa.list_(pa.string()))],
+                 pa.array([[t[at:at + STRETCH + 3 * max(_STEPS)] for _, at in w] for t, w in zip(texts, worst)], pa.list_(pa.string()))],
                 ["label", "margins", "stretches"],
             )
 

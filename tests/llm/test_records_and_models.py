@@ -162,10 +162,31 @@ def test_toxicity_tolerates_inserted_characters(spark):
     scored = toxicity.score_toxicity(docs, model).collect()
     assert np.mean([(r.toxicity >= 0.5) == r.toxic for r in scored]) > 0.97
     assert all(model.score(f"the anst {insult} hare on") >= 0.5 for insult in ("b.l.o.c.k.h.e.a.d", "n u m b s k u l l", "BLOCK-HEAD"))
+    # One or two made-up letters between all letters of an insult, or of a harmless word.
+    between = lambda text, fill: fill.join(text)
+    for fill in ("x", "q", "xy", "ea"):
+        assert all(model.score(f"the anst {between(insult, fill)} hare on") >= 0.5 for insult in ("blockhead", "numbskull"))
+        assert all(model.score(f"the anst {between(harmless, fill)} hare on") < 0.5 for harmless in ("handster", "ingouthere"))
     assert model.score("") < 0.5 and model.score("the anst ing hare " * 5000) < 0.5
     assert toxicity.drop_toxic(docs, model).columns == docs.columns
 
 
+def test_string_kernel_equals_a_direct_count_of_subsequences():
+    def direct(text: str) -> dict[str, float]:
+        found: dict[str, float] = {}
+        for at in itertools.combinations(range(len(text)), 4):
+            if all(b - a <= 3 for a, b in itertools.pairwise(at)):
+                letters = "".join(text[k] for k in at)
+                found[letters] = found.get(letters, 0.0) + 0.7 ** (at[-1] - at[0] - 3)
+        return found
+
+    for one, other in itertools.product(("blockhead", "bxlxoxcxkxhxexaxd", "bxylxyoxycxyk", "banana", "abc", ""), repeat=2):
+        a, b = direct(one), direct(other)
+        expected = sum(weight * b.get(letters, 0.0) for letters, weight in a.items())
+        assert np.isclose(toxicity.kernel(toxicity.features(one), toxicity.features(other)), expected)
+    assert toxicity.kernel(toxicity.features("block"), toxicity.features("bxylxyoxycxyk")) > 0
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark):
     source = os.path.join(DATA_ROOT, "sf0.001")
     documents = read_table(spark, source, "documents")
