@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matterlens.config import AS_OF
-from matterlens.operators import cleaning, identity, quarantine, workload
+from matterlens.operators import activity_times, cleaning, identity, quarantine, workload
 from matterlens.plans import models, refresh, reports
 from matterlens.plans.output import output_dir
 from matterlens.schema import TABLES
@@ -83,6 +83,22 @@ def resolve_clients(spark: SparkSession, source_dir: str, extract: Extract | Non
     return persons
 
 
+def activity_time_outliers(spark: SparkSession, source_dir: str, extract: Extract | None = None, out_dir: str | None = None, since: dt.date | None = None) -> DataFrame:
+    """Activities that took far longer than is usual for their type; also keeps a sketch of each month's times (``times``).
+
+    With ``since``, the first day of a month, only activities from then on are read
+    and judged; earlier months keep the sketches of an earlier run with this ``out_dir``.
+    """
+    x = extract if extract is not None else Extract(spark, source_dir)
+    kept = f"{output_dir(spark, out_dir, 'activity_time_outliers', source_dir)}/times"
+    activities = x.activities if since is None else x.activities.where(F.col("activity_date") >= F.lit(since))
+    sketches = activity_times.monthly_time_sketches(activities)
+    months = sketches.repartition("month").write.mode("overwrite").partitionBy("month")
+    months.option("partitionOverwriteMode", "static" if since is None else "dynamic").parquet(kept)
+    usual = activity_times.usual_times(spark.read.schema(sketches.schema).parquet(kept))
+    return activity_times.activity_time_outliers(activities, usual)
+
+
 def live_case_activity(spark: SparkSession, source_dir: str, extract: Extract | None = None, out_dir: str | None = None) -> DataFrame:
     """Touchpoints, logged minutes and latest activity of every matter, read as a stream.
 
