@@ -11,6 +11,12 @@ character forgets everything before it, so the state map of a chunk sends every
 entry state to the same exit state and the same count; composing two maps adds
 their counts, and the parallel prefix scan over all chunks of a batch is a
 running sum, read off at the end of each text.
+
+Long chunks, such as texts without blanks, are cut into blocks.  What a block
+emits does depend on the state it is entered in, so its state map has an exit
+state and a count per entry state, worked out for the entry states that texts
+bring.  The count of the chunk comes from composing the maps of its blocks, and
+a block that comes again in a known state is not read again.
 """
 
 from __future__ import annotations
@@ -27,6 +33,7 @@ from matterlens.llm.storage import read_table
 
 _KEPT_CHUNKS = 400_000
 _KEPT_STATES = 300_000
+_KEPT_MAPS = 100_000
 _LONGEST_KEPT = 64
 
 
@@ -41,6 +48,7 @@ class TokenTransducer:
         self.windows: list[tuple[str, tuple[tuple[int, int, int], ...]]] = []
         self.numbers: dict[tuple, int] = {}
         self.moves: list[dict[str, tuple[int, int]]] = []
+        self.maps: dict[tuple[str, int], tuple[int, int]] = {}
         self.start = self._state("", ((0, START, 0),))
 
     def _state(self, window: str, places: tuple[tuple[int, int, int], ...]) -> int:
@@ -72,15 +80,34 @@ class TokenTransducer:
         self.moves[state][char] = move
         return move
 
-    def count(self, chunk: str) -> int:
-        """Tokens of a chunk: the sum of what its transitions emit."""
-        if len(self.windows) > _KEPT_STATES:
-            self._reset()
-        state, total, moves = self.start, 0, self.moves
-        for char in chunk:
+    def read(self, text: str, state: int) -> tuple[int, int]:
+        """The state after a text that is entered in ``state``, and the tokens emitted on the way."""
+        total, moves = 0, self.moves
+        for char in text:
             move = moves[state].get(char) or self._compile(state, char)
             state = move[0]
             total += move[1]
+        return state, total
+
+    def pass_block(self, block: str, entry: int) -> tuple[int, int]:
+        """The state map of a block at one entry state: its exit state and token count."""
+        passed = self.maps.get((block, entry))
+        if passed is None:
+            if len(self.maps) >= _KEPT_MAPS:
+                self.maps.clear()
+            passed = self.maps[block, entry] = self.read(block, entry)
+        return passed
+
+    def count(self, chunk: str) -> int:
+        """Tokens of a chunk that begins a text or a word."""
+        if len(self.windows) > _KEPT_STATES:
+            self._reset()
+        if len(chunk) <= _LONGEST_KEPT:
+            return self.read(chunk, self.start)[1]
+        state, total = self.start, 0
+        for at in range(0, len(chunk), _LONGEST_KEPT):
+            state, emitted = self.pass_block(chunk[at:at + _LONGEST_KEPT], state)
+            total += emitted
         return total
 
 

@@ -177,3 +177,22 @@ def test_memory_for_long_words_stays_level():
     for _ in range(50):
         codec.digest("".join(rng.choice("abcde") for _ in range(2000)) + " word")
     assert sum(map(len, codec._chunks)) < 100
+
+
+def test_blocks_of_long_words_compose_to_the_whole(library):
+    from matterlens.llm import pieces, token_counts
+
+    transducer = token_counts.TokenTransducer(pieces.Vocabulary.load(default_model()))
+    rng = random.Random(6)
+    # Invented words far longer than a block: few letters, one letter, repeated stretches, characters that are no pieces.
+    stretch = "".join(rng.choices("theing", k=192))
+    texts = ["".join(rng.choices(letters, k=rng.randint(60, 3000))) for letters in ("ab", "aeinrst", "é漢🎉x", "=-_", "a") for _ in range(8)]
+    for text in [*texts, stretch * 50]:
+        assert transducer.count(pieces.BLANK + text) == len(library.encode(text))
+        cut = rng.randrange(len(text))
+        middle, first = transducer.read(text[:cut], transducer.start)
+        end, second = transducer.read(text[cut:], middle)
+        assert (end, first + second) == transducer.read(text, transducer.start)
+    known = len(transducer.maps)
+    assert transducer.count(pieces.BLANK + stretch * 500) == len(library.encode(stretch * 500))
+    assert len(transducer.maps) <= known + 3
