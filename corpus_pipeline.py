@@ -16,7 +16,7 @@ from matterlens.llm.piece_codec import encode_documents
 from matterlens.llm.pieces import default_model
 from matterlens.llm.quality import keep_good, train_quality
 from matterlens.llm.simhash import near_duplicates
-from matterlens.llm.storage import read_table, stored
+from matterlens.llm.storage import passing_tables, read_table, stored
 from matterlens.llm.toxicity import drop_toxic, train_toxicity
 
 
@@ -65,8 +65,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All stages over the documents of a source folder."""
-    docs = read_table(spark, source_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, source_dir), f"corpus-{name}")
-    return stored(STAGES[-1][1](spark, docs, source_dir), f"corpus-{STAGES[-1][0]}")
+    """All stages over the documents of a source folder; only the result stays in the shared folder."""
+    with passing_tables(spark):
+        docs = read_table(spark, source_dir, "documents")
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, source_dir), f"corpus-{name}", keep=name == STAGES[-1][0])
+    return docs
