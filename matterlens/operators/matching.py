@@ -68,7 +68,8 @@ def client_match_review(clients: DataFrame) -> DataFrame:
     filed = under([_segment(F.col("name"), length, i) for i in range(EDITS + 1)], "a_")
     looked_up = under([_segment(F.col("name"), length - shorter, i, shift) for shorter, i, shift in _LOOKUPS], "b_")
     distance = F.levenshtein("a_name", "b_name", EDITS)
-    pairs = filed.join(looked_up, ["shared", "key"]).where("a_client_id <> b_client_id").withColumn("name_distance", distance)
+    # Both sides hold many rows per client, which estimates of their size leave out: a broadcast would not fit.
+    pairs = filed.join(looked_up.hint("merge"), ["shared", "key"]).where("a_client_id <> b_client_id").withColumn("name_distance", distance)
     return pairs.where("name_distance >= 0").select(
         F.least("a_client_id", "b_client_id").alias("client_id_1"), F.greatest("a_client_id", "b_client_id").alias("client_id_2"),
         "name_distance", (F.col("a_born") == F.col("b_born")).alias("same_birth_date"), (F.col("a_phone") == F.col("b_phone")).alias("same_phone"),

@@ -47,6 +47,11 @@ def scratch():
     return tempfile.mkdtemp(prefix="matterlens-test-", dir="/tmp")
 
 
+def plan_of(df) -> str:
+    """The physical plan that Spark starts a query with."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def duck_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     """Run reference SQL in DuckDB over the raw tables of a folder, registered as views."""
     con = duckdb.connect()

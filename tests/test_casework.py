@@ -19,7 +19,7 @@ from matterlens.plans import casework, refresh, reports
 from matterlens.schema import CLAIMANTS, TABLES
 from matterlens.sources.extract import Extract, read_table
 from matterlens.streaming import activity
-from tests.conftest import ODD, SMALL, assert_same_rows, duck_rows
+from tests.conftest import ODD, SMALL, assert_same_rows, duck_rows, plan_of
 
 D = dt.date
 
@@ -51,6 +51,13 @@ def test_similar_names_are_all_found(spark):
     assert got == want and len(want) > 100
 
 
+def test_names_to_compare_are_not_broadcast(spark, scratch):
+    people = [(f"L{i}", "Ann", f"Lee{i}", D(1980, 1, 1), *[None] * 7) for i in range(9)]
+    spark.createDataFrame(people, CLAIMANTS).write.parquet(f"{scratch}/clients")
+    found = matching.client_match_review(spark.read.parquet(f"{scratch}/clients"))
+    assert found.count() == 36 and "BroadcastExchange" not in plan_of(found)
+
+
 @pytest.mark.parametrize("source", [SMALL, ODD], ids=["small", "odd"])
 def test_quarantine_stores_every_row_once(spark, scratch, source):
     names, expected = duck_rows(quarantine.QUARANTINE_EXTRACT_SQL, source)
