@@ -136,7 +136,8 @@ def _positions(bitmap: np.ndarray) -> np.ndarray:
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """The k best rows of an index block for each query of a query block."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for at in range(len(batch)):
+            row = batch.slice(at, 1).to_pylist()[0]
             ids, base = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["base"], np.int64)
             slices = np.frombuffer(row["slices"], np.uint64).reshape(row["size"], row["digits"], -1)
             flipped, largest = ~slices, (1 << row["digits"]) - 1
@@ -188,7 +189,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, levels: int = 64) -
         asked.drop("blocks").groupBy("size", "part").applyInArrow(_query_block, _QUERIES), "query-blocks"
     )
     everywhere = queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks[F.col("size")] - 1)))
-    tasks = everywhere.join(index, ["size", "block"]).repartition(F.col("size"), F.col("block"), F.col("part"))
+    # The queries come once per index block, which estimates of their size leave out: a broadcast would not fit.
+    tasks = everywhere.join(index.hint("merge"), ["size", "block"]).repartition(F.col("size"), F.col("block"), F.col("part"))
     best = tasks.mapInArrow(lambda batches: _search(batches, k), _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -16,7 +16,7 @@ from matterlens.llm import chat_repair, quality, toxicity
 from matterlens.llm.storage import read_table
 from matterlens.llm.vector_search import top_k
 from matterlens.llm.web_archive import derive_records, page_language, page_links, page_title, plain_text
-from tests.conftest import DATA_ROOT
+from tests.conftest import DATA_ROOT, plan_of
 
 
 def test_top_k_against_brute_force(spark):
@@ -35,6 +35,12 @@ def test_top_k_against_brute_force(spark):
     assert top_k(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_for_every_index_block_are_not_broadcast(spark):
+    df = spark.createDataFrame([(i, [i / 64, 1.0]) for i in range(41)], "vec_id long, embedding array<double>")
+    found = top_k(df, F.col("vec_id") % 20 == 0)
+    assert found.count() == 60 and "BroadcastExchange" not in plan_of(found)
+
+
 def test_repeated_vectors_count_once(spark):
     vectors = np.random.default_rng(4).normal(0, 0.2, (60, 8)).tolist()
     once = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
