@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import threading
 
 import pytest
 from pyspark.sql import Window
@@ -146,6 +147,33 @@ def test_preprocessing_uses_training_rows_only(spark):
     assert risk.fit_preprocessing(train).feature_names == names
 
 
+def test_fits_run_side_by_side(spark, scratch, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def fit(*_):
+        both.wait()
+        raise ValueError("two fits met")
+
+    monkeypatch.setattr(models, "_fit", fit)
+    with pytest.raises(ValueError, match="met"):
+        models.train_completion_models(spark, SMALL, out_dir=scratch)
+
+
+def test_few_rows_are_scored_with_few_copies_of_the_model(spark):
+    schema = ", ".join(["case_id string", "label int", *(f"{c} double" for c in risk.NUMERIC_FEATURES), *(f"{c} string" for c in risk.CATEGORICAL_FEATURES)])
+    rows = spark.createDataFrame([(f"C{i}", i % 2, *[float(i % 3 + j) for j in range(4)], *[f"v{i % (j + 2)}" for j in range(6)]) for i in range(40)], schema)
+    model, _ = risk.fit_model(rows, "random_forest", trees=3, depth=2)
+    before, slots = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", slots * 5)
+    try:
+        scored = risk.predict_proba(model, rows, ["case_id"])
+        assert scored.rdd.getNumPartitions() == slots
+        want = {r.case_id: float(r.probability[1]) for r in model.transform(rows).collect()}
+        assert {r.case_id: r.proba for r in scored.collect()} == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_stored_run_reports(spark, scratch):
     metrics = models.completion_risk_model(spark, SMALL, out_dir=scratch).collect()
     assert [m["model"] for m in metrics] == ["logistic", "random_forest"]
