@@ -1,6 +1,6 @@
 """Alerts for matters that lie idle, kept right while activities keep arriving.
 
-The stream's state holds the days on which each matter was touched, so a late
+The days on which each matter was touched are stored batch by batch, so a late
 activity falls into its place and can end, split or disprove a spell that was
 already reported.  Every change of a spell is logged once: it is raised, resumed
 or withdrawn.  The log knows nothing of the calendar; when a matter closes or time
@@ -10,65 +10,62 @@ moves on, the report read from the log follows without another run of the stream
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from matterlens.config import AS_OF
 from matterlens.operators.cleaning import CLEAN_TABLES_SQL
 from matterlens.schema import ACTIVITIES, MATTERS
-from matterlens.streaming.state import state_on_disk
 
 IDLE_DAYS = 30
-_LOG = "case_id string, idle_since date, resumed_on date, change string, version int"
-_EPOCH = dt.date(1970, 1, 1)
+_TOUCHES = "case_id string, day int, batch int"
 
 
-def spells(days: list[int], idle_days: int) -> dict[int, int | None]:
-    """First day of every spell between touches that is long enough, with the day that ended it; the last has no end yet."""
-    return {a: b for a, b in zip(days, [*days[1:], None]) if b is None or b - a > idle_days}
+def spell_changes(touches: DataFrame, idle_days: int) -> DataFrame:
+    """``case_id, idle_since, resumed_on, change``: how new touches change the spells of more than ``idle_days`` days.
 
+    ``touches`` has each ``case_id`` and ``day`` (since 1970) once, and whether it is ``new``.
+    """
+    latest_first = Window.partitionBy("case_id").orderBy(F.desc("day"))
+    earlier_touch = F.when(~F.col("new"), F.col("day"))
+    ends = touches.select(
+        "case_id", "day", "new", F.lag("day").over(latest_first).alias("end"),
+        F.last(earlier_touch, ignorenulls=True).over(latest_first.rowsBetween(Window.unboundedPreceding, -1)).alias("end_before"))
+
+    def long_enough(end: str) -> Column:
+        return F.col(end).isNull() | (F.col(end) - F.col("day") > idle_days)
 
-def _once_per_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each matter and day once per batch, so that a matter with very many activities is not sent on row by row."""
-    for batch in batches:
-        yield from pa.Table.from_batches([batch]).group_by(["case_id", "day"]).aggregate([]).select(["case_id", "day"]).to_batches()
+    now, before = long_enough("end"), long_enough("end_before") & ~F.col("new")
+    change = F.when(now & ~(before & F.col("end").eqNullSafe(F.col("end_before"))), F.when(F.col("end").isNull(), "raised").otherwise("resumed")).when(
+        before & ~now, "withdrawn")
+    resumed_on = F.when(now, F.date_from_unix_date("end"))
+    return ends.select("case_id", F.date_from_unix_date("day").alias("idle_since"), resumed_on.alias("resumed_on"), change.alias("change")).where("change IS NOT NULL")
 
 
 def follow_spells(spark: SparkSession, activity_files: str, matter_files: str, out_dir: str, idle_days: int = IDLE_DAYS, files_per_batch: int = 1000) -> None:
     """Take in all files of activities and matters that were not taken in before under ``out_dir``, and log what changes.
 
     A matter's opening counts as its first touch.  A batch that is repeated after a
-    stop replaces its own part of the log.
+    stop replaces its own touches and its own part of the log.
     """
 
-    def changes(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        days, version = state.get if state.exists else ([], 0)
-        touched = sorted(set(days).union(*(frame["day"].tolist() for frame in arrived)))
-        old, new = spells(list(days), idle_days), spells(touched, idle_days)
-        rows = [(since, end, "raised" if end is None else "resumed") for since, end in new.items() if since not in old or old[since] != end]
-        rows += [(since, None, "withdrawn") for since in old if since not in new]
-        state.update((touched, version + 1))
-        date = lambda day: None if day is None else _EPOCH + dt.timedelta(days=int(day))
-        yield pd.DataFrame([(key[0], date(since), date(end), change, version + 1) for since, end, change in rows],
-                           columns=["case_id", "idle_since", "resumed_on", "change", "version"])
-
     def store(batch: DataFrame, number: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/log/batch={number}")
-
-    def touches(schema, files: str, date: str) -> DataFrame:
+        batch.distinct().write.mode("overwrite").parquet(f"{out_dir}/touches/batch={number}")
+        touches = spark.read.schema(_TOUCHES).parquet(f"{out_dir}/touches")
+        arrived = touches.where(F.col("batch") == number)
+        earlier = touches.where(F.col("batch") < number).join(arrived.select("case_id").distinct(), "case_id", "left_semi")
+        days = earlier.unionByName(arrived).repartition("case_id").groupBy("case_id", "day").agg((F.min("batch") == number).alias("new"))
+        changes = spell_changes(days, idle_days).withColumn("version", F.lit(number + 1))
+        changes.write.mode("overwrite").parquet(f"{out_dir}/log/batch={number}")
+
+    def touched(schema, files: str, date: str) -> DataFrame:
         arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(files)
         return arriving.where(F.col("case_id").isNotNull() & F.col(date).isNotNull()).select("case_id", F.unix_date(date).alias("day"))
 
-    days = touches(ACTIVITIES, activity_files, "activity_date").union(touches(MATTERS, matter_files, "date_opened")).mapInArrow(_once_per_day, "case_id string, day int")
-    logged = days.groupBy("case_id").applyInPandasWithState(changes, _LOG, "days array<int>, version int", "append", "NoTimeout")
-    with state_on_disk(spark):
-        query = logged.writeStream.foreachBatch(store).outputMode("append").option("checkpointLocation", f"{out_dir}/progress").trigger(availableNow=True).start()
-        query.awaitTermination()
+    days = touched(ACTIVITIES, activity_files, "activity_date").union(touched(MATTERS, matter_files, "date_opened"))
+    query = days.writeStream.foreachBatch(store).option("checkpointLocation", f"{out_dir}/progress").trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def inactivity_alerts(log: DataFrame, matters: DataFrame, as_of: dt.date = AS_OF, idle_days: int = IDLE_DAYS) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from matterlens.plans import casework
 from matterlens.sources.extract import Extract
-from matterlens.streaming.inactivity import INACTIVITY_ALERTS_SQL, follow_spells, inactivity_alerts
+from matterlens.streaming.inactivity import INACTIVITY_ALERTS_SQL, follow_spells, inactivity_alerts, spell_changes
 from tests.conftest import ODD, SMALL, assert_same_rows, duck_rows
 
 
@@ -15,6 +16,25 @@ def test_alerts_match_reference_sql(spark):
         assert_same_rows(casework.inactivity_alerts(spark, source), *duck_rows(INACTIVITY_ALERTS_SQL, source))
 
 
+def test_changes_follow_from_the_touches_before_and_after(spark):
+    rng = random.Random(8)
+    days = {f"C{i}": {day: rng.random() < 0.4 for day in rng.sample(range(300), rng.randint(1, 12))} for i in range(60)}
+
+    def spells(touches):
+        return {a: b for a, b in zip(touches, [*touches[1:], None]) if b is None or b - a > 30}
+
+    want = set()
+    for case, touched in days.items():
+        now, before = spells(sorted(touched)), spells(sorted(day for day, new in touched.items() if not new))
+        want |= {(case, a, b, "raised" if b is None else "resumed") for a, b in now.items() if a not in before or before[a] != b}
+        want |= {(case, a, None, "withdrawn") for a in before if a not in now}
+    rows = [(case, day, new) for case, touched in days.items() for day, new in touched.items()]
+    found = spell_changes(spark.createDataFrame(rows, "case_id string, day int, new boolean"), 30).collect()
+    since_1970 = lambda date: date and (date - dt.date(1970, 1, 1)).days
+    assert {(r.case_id, since_1970(r.idle_since), since_1970(r.resumed_on), r.change) for r in found} == want
+    assert len(found) == len(want) and {change for *_, change in want} == {"raised", "resumed", "withdrawn"}
+
+
 def test_order_batches_and_stops_do_not_matter(spark, scratch):
     activities = spark.read.parquet(f"{SMALL}/activities.parquet")
     activities.orderBy("activity_id", ascending=False).repartitionByRange(5, "activity_date").write.parquet(f"{scratch}/in")
