@@ -60,8 +60,10 @@ def pattern_counts(people: DataFrame) -> dict[Pattern, int]:
     keyed = keyed.where(F.col("known").bitwiseAND(F.col("shared")) == F.col("shared"))
     values = [F.when(F.col("shared").bitwiseAND(1 << i) != 0, F.col(c)).alias(c) for i, c in enumerate(FIELDS)]
     sizes = keyed.groupBy("shared", *values, "known").agg(F.count(F.lit(1)).alias("n")).groupBy("shared", *FIELDS).agg(
-        *(F.sum(F.when(F.col("known").bitwiseAND(k) == k, F.col("n")).otherwise(0)).cast("decimal(20,0)").alias(f"n{k}") for k in range(_ALL + 1)))
-    pairs = sizes.groupBy("shared").agg(*(F.sum(F.col(f"n{k}") * (F.col(f"n{k}") - 1)).alias(f"n{k}") for k in range(_ALL + 1))).collect()
+        *(F.sum(F.when(F.col("known").bitwiseAND(k) == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(_ALL + 1)))
+    # Most groups are a single row and hold no pair; n0 counts all rows of a group.
+    exact = [F.col(f"n{k}").cast("decimal(20,0)") for k in range(_ALL + 1)]
+    pairs = sizes.where("n0 > 1").groupBy("shared").agg(*(F.sum(n * (n - 1)).alias(f"n{k}") for k, n in enumerate(exact))).collect()
     agreeing = {(row["shared"], k): int(row[f"n{k}"]) // 2 for row in pairs for k in range(_ALL + 1)}
     exactly_known = {
         (a, k): sum(_signed(more ^ k) * agreeing.get((a, more), 0) for more in _supersets(k)) for k in range(_ALL + 1) for a in range(_ALL + 1) if a | k == k}
