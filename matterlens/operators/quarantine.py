@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,13 @@ MATTER_RULES = (
 )
 
 
-def with_reasons(tables: dict[str, DataFrame], table: str) -> DataFrame:
+def with_reasons(tables: dict[str, DataFrame], table: str, keep: Callable[[DataFrame, str], DataFrame] = lambda df, _: df) -> DataFrame:
     """The rows of a table, copies once, with ``reasons array<string>``: the rules that each breaks.
 
     Only keys without a parent are joined to the rows, so a key held by very
     many rows costs nothing if its parent exists.  Parents are looked up in the
-    raw tables.
+    raw tables.  ``keep`` may store the keys without a parent, named by its second
+    argument: Spark then knows how few they are and does not move the rows to join them.
     """
     rows = tables[table].distinct() if table in REPEATED else tables[table]
     columns = rows.columns
@@ -32,7 +35,8 @@ def with_reasons(tables: dict[str, DataFrame], table: str) -> DataFrame:
         if child == table:
             parents = tables[parent].select(F.col(key).alias(f"_no_{column}"))
             keys = tables[table].select(F.col(column).alias(f"_no_{column}")).where(F.col(f"_no_{column}").isNotNull()).distinct()
-            rows = rows.join(keys.join(parents, f"_no_{column}", "left_anti"), F.col(column) == F.col(f"_no_{column}"), "left")
+            missing = keep(keys.join(parents, f"_no_{column}", "left_anti"), column)
+            rows = rows.join(missing, F.col(column) == F.col(f"_no_{column}"), "left")
             reasons.append(F.when(F.col(f"_no_{column}").isNotNull(), f"foreign_key:{column}"))
     if table == "matters":
         reasons += [F.when(F.expr(rule), name) for name, rule in MATTER_RULES]

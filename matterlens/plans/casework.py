@@ -40,7 +40,11 @@ def quarantine_extract(spark: SparkSession, source_dir: str, extract: Extract |
     tables = {name: x.raw(name) for name in TABLES}
     found = []
     for name in TABLES:
-        tested = quarantine.with_reasons(tables, name)
+        def keep(missing: DataFrame, column: str, name: str = name) -> DataFrame:
+            write_table(missing, f"{target}/_missing/{name}/{column}")
+            return spark.read.schema(missing.schema).parquet(f"{target}/_missing/{name}/{column}")
+
+        tested = quarantine.with_reasons(tables, name, keep)
         tested.withColumn("accepted", F.size("reasons") == 0).write.mode("overwrite").partitionBy("accepted").parquet(f"{target}/{name}")
         schema = T.StructType([*tested.schema.fields, T.StructField("accepted", T.BooleanType())])
         bad = spark.read.schema(schema).parquet(f"{target}/{name}").where("NOT accepted")

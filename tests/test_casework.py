@@ -68,6 +68,13 @@ def test_quarantine_stores_every_row_once(spark, scratch, source):
         assert raw.exceptAll(stored).isEmpty() and stored.exceptAll(raw).isEmpty(), table
 
 
+def test_keys_without_a_parent_are_stored_before_the_join(spark, scratch):
+    casework.quarantine_extract(spark, ODD, out_dir=scratch)
+    clients = {r[0] for r in read_table(spark, ODD, "claimants").select("client_id").collect()}
+    want = {r[0] for r in read_table(spark, ODD, "matters").select("client_id").collect()} - clients - {None}
+    assert {r[0] for r in spark.read.parquet(f"{scratch}/_missing/matters/client_id").collect()} == want
+
+
 @pytest.mark.parametrize("source", [SMALL, ODD], ids=["small", "odd"])
 def test_rebalanced_matters_match_the_caseloads(spark, scratch, source):
     got = casework.rebalance_caseloads(spark, source, out_dir=scratch)
