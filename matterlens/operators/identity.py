@@ -17,7 +17,7 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matterlens.functions.components import connected_components
@@ -49,21 +49,26 @@ def _signed(bits: int) -> int:
     return -1 if bits.bit_count() % 2 else 1
 
 
-def pattern_counts(people: DataFrame) -> dict[Pattern, int]:
-    """How many of all pairs of rows show each pattern of agreement.
+def group_sizes(people: DataFrame) -> DataFrame:
+    """Groups of several rows with the same values in a set of fields (``shared``), for all 32 sets.
 
-    Rows are counted by the values of every set of fields, 32 sets in all; one
-    number per set and known fields comes back.
+    ``n<k>`` counts the rows of a group that have at least the fields ``k``.
     """
     known = reduce(lambda a, b: a.bitwiseOR(b), [F.when(F.col(c).isNotNull(), 1 << i).otherwise(0) for i, c in enumerate(FIELDS)])
     keyed = people.select(*FIELDS, known.alias("known")).withColumn("shared", F.explode(F.array(*map(F.lit, range(_ALL + 1)))))
     keyed = keyed.where(F.col("known").bitwiseAND(F.col("shared")) == F.col("shared"))
     values = [F.when(F.col("shared").bitwiseAND(1 << i) != 0, F.col(c)).alias(c) for i, c in enumerate(FIELDS)]
-    sizes = keyed.groupBy("shared", *values, "known").agg(F.count(F.lit(1)).alias("n")).groupBy("shared", *FIELDS).agg(
+    counted = keyed.groupBy("shared", *values, "known").agg(F.count(F.lit(1)).alias("n"))
+    # Most groups are a single row and hold no pair: they go before the sums, which are many times as wide as a count.
+    rows = F.sum("n").over(Window.partitionBy("shared", *FIELDS))
+    return counted.withColumn("rows", rows).where("rows > 1").groupBy("shared", *FIELDS).agg(
         *(F.sum(F.when(F.col("known").bitwiseAND(k) == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(_ALL + 1)))
-    # Most groups are a single row and hold no pair; n0 counts all rows of a group.
+
+
+def pattern_counts(people: DataFrame) -> dict[Pattern, int]:
+    """How many of all pairs of rows show each pattern of agreement; one number per set of fields and known fields comes back."""
     exact = [F.col(f"n{k}").cast("decimal(20,0)") for k in range(_ALL + 1)]
-    pairs = sizes.where("n0 > 1").groupBy("shared").agg(*(F.sum(n * (n - 1)).alias(f"n{k}") for k, n in enumerate(exact))).collect()
+    pairs = group_sizes(people).groupBy("shared").agg(*(F.sum(n * (n - 1)).alias(f"n{k}") for k, n in enumerate(exact))).collect()
     agreeing = {(row["shared"], k): int(row[f"n{k}"]) // 2 for row in pairs for k in range(_ALL + 1)}
     exactly_known = {
         (a, k): sum(_signed(more ^ k) * agreeing.get((a, more), 0) for more in _supersets(k)) for k in range(_ALL + 1) for a in range(_ALL + 1) if a | k == k}

@@ -10,7 +10,7 @@ import numpy as np
 
 from matterlens.operators import identity
 from matterlens.plans import casework
-from tests.conftest import ODD, SMALL
+from tests.conftest import ODD, SMALL, plan_of
 
 
 def _plain(rows):
@@ -76,3 +76,13 @@ def test_without_clients_nothing_is_learned(spark):
     empty = identity.comparable_fields(spark.read.parquet(f"{SMALL}/claimants.parquet").limit(0))
     weights = identity.learn_weights(identity.pattern_counts(empty), 0)
     assert identity.likely_pairs(empty, weights).count() == 0
+
+
+def test_single_rows_are_left_out_before_groups_are_summed(spark):
+    # Made-up people: two agree on both names, the third shares nothing.
+    people = spark.createDataFrame([("a", "ann", "lee", None, "1990-01-01", "CA"), ("b", "ann", "lee", "5550100200", None, "CA"), ("c", "bo", "ray", None, None, "NY")],
+                                   ", ".join(f"{c} string" for c in ("client_id", *identity.FIELDS)))
+    groups = identity.group_sizes(people)
+    assert {r.shared: (r.n0, r.n4, r.n8) for r in groups.collect()} == {0: (3, 1, 1)} | {k: (2, 1, 1) for k in (1, 2, 3, 16, 17, 18, 19)}
+    steps = plan_of(groups)
+    assert steps.index("partial_sum") < steps.index("(rows#") < steps.index("Window")
