@@ -159,6 +159,25 @@ def test_fits_run_side_by_side(spark, scratch, monkeypatch):
         models.train_completion_models(spark, SMALL, out_dir=scratch)
 
 
+def test_few_rows_are_learnt_from_in_few_partitions(spark, monkeypatch):
+    assert [risk.fit_partitions(n) for n in (0, 1, 10_000, 10_001, 20_000, 10_000_000)] == [1, 1, 1, 2, 2, risk.FIT_PARTITIONS]
+    schema = ", ".join(["case_id string", "label int", *(f"{c} double" for c in risk.NUMERIC_FEATURES), *(f"{c} string" for c in risk.CATEGORICAL_FEATURES)])
+    rows = spark.createDataFrame([(f"C{i}", i % 2, *[float(i % 3 + j) for j in range(4)], *[f"v{i % (j + 2)}" for j in range(6)]) for i in range(200)], schema)
+    learnt_from = []
+
+    class Forest(risk.RandomForestClassifier):
+        def fit(self, dataset, params=None):
+            learnt_from.append((dataset.rdd.getNumPartitions(), dataset.schema["features"].metadata))
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(risk, "RandomForestClassifier", Forest)
+    model, names = risk.fit_model(rows, "random_forest", trees=5, depth=3)
+    assert learnt_from == [(1, {})]
+    # Odd rows are the completed ones, and case_type tells them apart.
+    importance = dict(zip(names, model.stages[-1].featureImportances.toArray()))
+    assert importance["case_type_v0"] + importance["case_type_v1"] > 0
+
+
 def test_few_rows_are_scored_with_few_copies_of_the_model(spark):
     schema = ", ".join(["case_id string", "label int", *(f"{c} double" for c in risk.NUMERIC_FEATURES), *(f"{c} string" for c in risk.CATEGORICAL_FEATURES)])
     rows = spark.createDataFrame([(f"C{i}", i % 2, *[float(i % 3 + j) for j in range(4)], *[f"v{i % (j + 2)}" for j in range(6)]) for i in range(40)], schema)
