@@ -7,6 +7,7 @@ import random
 import threading
 
 import pytest
+from pyspark.ml import classification
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -178,6 +179,24 @@ def test_few_rows_are_learnt_from_in_few_partitions(spark, monkeypatch):
     assert importance["case_type_v0"] + importance["case_type_v1"] > 0
 
 
+def test_trees_stay_in_the_jvm_until_asked_for(spark, scratch, monkeypatch):
+    wrapped = []
+
+    class Tree(classification.DecisionTreeClassificationModel):
+        def __init__(self, java_model=None):
+            wrapped.append(java_model)
+            super().__init__(java_model)
+
+    monkeypatch.setattr(classification, "DecisionTreeClassificationModel", Tree)
+    schema = ", ".join(["case_id string", "label int", *(f"{c} double" for c in risk.NUMERIC_FEATURES), *(f"{c} string" for c in risk.CATEGORICAL_FEATURES)])
+    rows = spark.createDataFrame([(f"C{i}", i % 2, *[float(i % 3 + j) for j in range(4)], *[f"v{i % (j + 2)}" for j in range(6)]) for i in range(40)], schema)
+    fitted, _ = risk.fit_model(rows, "random_forest", trees=3, depth=2)
+    stored = models._stored_model(fitted, f"{scratch}/model")
+    assert risk.predict_proba(stored, rows, ["case_id"]).count() == 40
+    assert not wrapped
+    assert len(stored.stages[-1].trees) == len(wrapped) == 3
+
+
 def test_few_rows_are_scored_with_few_copies_of_the_model(spark):
     schema = ", ".join(["case_id string", "label int", *(f"{c} double" for c in risk.NUMERIC_FEATURES), *(f"{c} string" for c in risk.CATEGORICAL_FEATURES)])
     rows = spark.createDataFrame([(f"C{i}", i % 2, *[float(i % 3 + j) for j in range(4)], *[f"v{i % (j + 2)}" for j in range(6)]) for i in range(40)], schema)
