@@ -16,6 +16,7 @@ from matterlens.functions.rounding import (
     cents, money_units, ratio, rounded_quotient, sql_cents, sql_money_units, sql_ratio, sql_rounded_quotient,
 )
 from matterlens.operators.cleaning import CLEAN_TABLES_SQL
+from matterlens.operators.kpis import completion_counts, manager_activity, manager_load
 
 
 
@@ -56,8 +57,7 @@ def executive_scorecard(matters: DataFrame, as_of: dt.date = AS_OF) -> DataFrame
 
 def case_mix(matters: DataFrame) -> DataFrame:
     """Matter count and share of the book per case type."""
-    per = matters.groupBy("case_type").agg(F.count(F.lit(1)).alias("cases"))
-    return per.select(
+    return completion_counts(matters).select(
         "case_type", "cases", ratio("cases", F.sum("cases").over(Window.partitionBy()), 1, 100).alias("pct_of_book"),
     ).orderBy(F.desc("cases"), F.asc_nulls_last("case_type"))
 
@@ -123,20 +123,13 @@ def referral_conversion(matters: DataFrame, clients: DataFrame) -> DataFrame:
 
 def manager_scorecard(case_managers: DataFrame, matters: DataFrame) -> DataFrame:
     """Manager scorecard grouped by name, team and capacity (namesakes on one team merge)."""
-    valid_days = F.when(F.col("days_in_stage") >= 0, F.col("days_in_stage"))
-    per_id = matters.groupBy(F.col("assigned_case_manager").alias("case_manager_id")).agg(
-        F.count(F.lit(1)).alias("_load"), F.count_if(_open()).alias("_open"),
-        F.count_if(F.col("workup_completed") == 1).alias("_done"),
-        F.sum("communication_count").alias("_comm_s"), F.count("communication_count").alias("_comm_n"),
-        F.sum(valid_days).alias("_days_s"), F.count(valid_days).alias("_days_n"),
-    )
     joined = case_managers.select("case_manager_id", "manager_name", "team", "monthly_capacity").join(
-        per_id, "case_manager_id", "left")
+        manager_load(matters), "case_manager_id", "left")
     g = joined.groupBy("manager_name", "team", "monthly_capacity").agg(
-        F.coalesce(F.sum("_load"), F.lit(0)).cast("bigint").alias("caseload"),
-        F.coalesce(F.sum("_open"), F.lit(0)).cast("bigint").alias("open_cases"),
-        F.sum("_done").alias("_done"), F.sum("_comm_s").alias("_comm_s"), F.sum("_comm_n").alias("_comm_n"),
-        F.sum("_days_s").alias("_days_s"), F.sum("_days_n").alias("_days_n"),
+        F.coalesce(F.sum("caseload"), F.lit(0)).cast("bigint").alias("caseload"),
+        F.coalesce(F.sum("open_cases"), F.lit(0)).cast("bigint").alias("open_cases"),
+        F.sum("completed").alias("_done"), F.sum("communications").alias("_comm_s"), F.sum("with_communications").alias("_comm_n"),
+        F.sum("stage_days").alias("_days_s"), F.sum("with_stage_days").alias("_days_n"),
     )
     return g.select(
         "manager_name", "team", "monthly_capacity", "caseload", "open_cases",
@@ -151,12 +144,10 @@ def team_activity_trend(activities: DataFrame, case_managers: DataFrame) -> Data
 
     Activities are aggregated per manager and month before the lookup join.
     """
-    per = activities.where(F.col("case_manager_id").isNotNull()).groupBy(
-        "case_manager_id", F.trunc("activity_date", "month").alias("activity_month")
-    ).agg(F.count(F.lit(1)).alias("_n"), F.sum("duration_minutes").alias("_min"))
+    per = manager_activity(activities).where(F.col("case_manager_id").isNotNull())
     joined = per.join(case_managers.select("case_manager_id", "team"), "case_manager_id")
-    g = joined.groupBy("team", "activity_month").agg(F.sum("_n").cast("bigint").alias("activities"),
-                                                     F.sum("_min").alias("_min"))
+    g = joined.groupBy("team", "activity_month").agg(F.sum("activities").cast("bigint").alias("activities"),
+                                                     F.sum("minutes").alias("_min"))
     return g.select("team", "activity_month", "activities", ratio("_min", 60, 1).alias("logged_hours")).orderBy(
         F.asc_nulls_first("activity_month"), "team")
 

@@ -13,7 +13,7 @@ from matterlens.config import RESOLVED_STATUSES, SETTLED, STAGES
 from matterlens.functions.frames import null_safe_join, share, with_scalars
 from matterlens.functions.rounding import cents, sql_cents
 from matterlens.operators.cleaning import CLEAN_TABLES_SQL
-from matterlens.operators.kpis import _stage_frame
+from matterlens.operators.kpis import _stage_frame, completion_counts, manager_load
 
 
 def portfolio_profile(matters: DataFrame, clients: DataFrame) -> DataFrame:
@@ -59,8 +59,7 @@ def monthly_counts(df: DataFrame, date_col: str = "date_opened", keys: tuple[str
 
 def completion_vs_firm_average(matters: DataFrame) -> DataFrame:
     """Completion rate per case type against the pooled firm rate (unrounded)."""
-    per = matters.where(F.col("case_type").isNotNull()).groupBy("case_type").agg(
-        F.count(F.lit(1)).alias("cases"), F.count_if(F.col("workup_completed") == 1).alias("_done"))
+    per = completion_counts(matters).where(F.col("case_type").isNotNull()).withColumnRenamed("completed", "_done")
     all_ = Window.partitionBy()
     tot_done, tot_cases = F.sum("_done").over(all_), F.sum("cases").over(all_)
     with_tot = per.select("*", tot_done.alias("_td"), tot_cases.alias("_tc"))
@@ -101,8 +100,8 @@ def cycle_time_histogram(matters: DataFrame, bins: int = 40, trim_quantile: floa
 
 def manager_completion(matters: DataFrame, case_managers: DataFrame) -> DataFrame:
     """Completion per manager id as seen from the matters (unknown ids keep a NULL name)."""
-    g = matters.where(F.col("assigned_case_manager").isNotNull()).groupBy("assigned_case_manager").agg(
-        F.count(F.lit(1)).alias("caseload"), F.count_if(F.col("workup_completed") == 1).alias("_done"))
+    g = manager_load(matters).where(F.col("case_manager_id").isNotNull()).select(
+        F.col("case_manager_id").alias("assigned_case_manager"), "caseload", F.col("completed").alias("_done"))
     names = case_managers.select(F.col("case_manager_id").alias("assigned_case_manager"), "manager_name")
     return g.join(names, "assigned_case_manager", "left").select(
         "assigned_case_manager", "manager_name", "caseload", share("_done", "caseload").alias("completion"),

@@ -59,13 +59,15 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def orphan_rows(child: DataFrame, column: str, parent: DataFrame, key: str, skip_null: bool = False) -> DataFrame:
+def orphan_rows(child: DataFrame, column: str, parent: DataFrame, key: str, skip_null: bool = False,
+                rows: str | None = None) -> DataFrame:
     """One-row count of child rows whose ``column`` matches no parent ``key``.
 
     The child is first counted per key value, so a key held by many rows is
-    one row in the anti join.
+    one row in the anti join.  A child that is counted already names the column
+    with its numbers of ``rows``.
     """
-    per_key = child.groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = child.groupBy(F.col(column).alias("_k")).agg((F.sum(rows) if rows else F.count(F.lit(1))).alias("_n"))
     if skip_null:
         per_key = per_key.where(F.col("_k").isNotNull())
     parents = parent.select(F.col(key).alias("_k")).distinct()
@@ -143,16 +145,26 @@ def duplicate_summary(claimants: DataFrame) -> DataFrame:
                     (F.col("total_client_rows") - F.col("distinct_identities")).alias("duplicate_rows"))
 
 
-def missing_documents_worklist(matters: DataFrame, case_documents: DataFrame) -> DataFrame:
-    """Open matters with Missing or Pending documents, with the distinct Missing types."""
+def documents_per_case(case_documents: DataFrame) -> DataFrame:
+    """Missing, pending and all document requests per matter, with the distinct missing types."""
     status = F.col("status")
-    per_case = case_documents.groupBy("case_id").agg(
+    return case_documents.groupBy("case_id").agg(
         F.count_if(status == "Missing").alias("missing_docs"),
         F.count_if(status == "Pending").alias("pending_docs"),
         F.count(F.lit(1)).alias("total_docs"),
         F.nullif(F.array_join(F.array_sort(F.collect_set(F.when(status == "Missing", F.col("document_type")))), ", "),
                  F.lit("")).alias("missing_types"),
-    ).where(F.col("missing_docs") + F.col("pending_docs") > 0)
+    )
+
+
+def activities_per_case(activities: DataFrame) -> DataFrame:
+    """Number of activity rows and the latest activity date per matter."""
+    return activities.groupBy("case_id").agg(F.count(F.lit(1)).alias("activities"), F.max("activity_date").alias("latest"))
+
+
+def missing_documents_worklist(matters: DataFrame, case_documents: DataFrame) -> DataFrame:
+    """Open matters with Missing or Pending documents, with the distinct Missing types."""
+    per_case = documents_per_case(case_documents).where(F.col("missing_docs") + F.col("pending_docs") > 0)
     open_ = matters.where(F.col("date_closed").isNull()).select("case_id", "case_type", "current_stage")
     return open_.join(per_case, "case_id").select(
         "case_id", "case_type", "current_stage", "missing_docs", "pending_docs", "total_docs", "missing_types",
@@ -205,13 +217,13 @@ def orphan_check(claimants: DataFrame, matters: DataFrame, activities: DataFrame
     """Matters without a client and activity or settlement rows without a matter (NULL keys count)."""
     checks = [
         ("cases_orphan_client", orphan_rows(matters, "client_id", claimants, "client_id")),
-        ("activities_orphan_case", orphan_rows(activities, "case_id", matters, "case_id")),
+        ("activities_orphan_case", orphan_rows(activities_per_case(activities), "case_id", matters, "case_id", rows="activities")),
         ("settlements_orphan_case", orphan_rows(settlements, "case_id", matters, "case_id")),
     ]
     return _union([df.select(F.lit(name).alias("check_name"), "violations") for name, df in checks])
 
 
-def _issue_counts(claimants: DataFrame, matters: DataFrame) -> DataFrame:
+def issue_counts(claimants: DataFrame, matters: DataFrame) -> DataFrame:
     """One row with the six issue counts."""
     clients = claimants.agg(
         F.count(F.lit(1)).alias("_clients"),
@@ -231,7 +243,7 @@ def _issue_counts(claimants: DataFrame, matters: DataFrame) -> DataFrame:
 
 def quality_scorecard(claimants: DataFrame, matters: DataFrame) -> DataFrame:
     """One-row summary of the main raw data-quality counts."""
-    counts = _issue_counts(claimants, matters)
+    counts = issue_counts(claimants, matters)
     orphans = orphan_rows(matters, "client_id", claimants, "client_id").withColumnRenamed("violations", "orphan_cases")
     return with_scalars(counts, orphans).select(
         "duplicate_clients", "negative_settlements", F.col("negative_days_in_stage").alias("negative_days"),
@@ -241,7 +253,7 @@ def quality_scorecard(claimants: DataFrame, matters: DataFrame) -> DataFrame:
 
 def integrity_scorecard(claimants: DataFrame, matters: DataFrame) -> DataFrame:
     """Dashboard integrity tiles: contact-field NULL shares and three amount or day defects."""
-    c = _issue_counts(claimants, matters)
+    c = issue_counts(claimants, matters)
     return c.select(
         ratio("missing_emails", "_clients", 2, 100).alias("pct_clients_missing_email"),
         ratio("missing_referral", "_clients", 2, 100).alias("pct_clients_missing_referral"),
@@ -251,7 +263,7 @@ def integrity_scorecard(claimants: DataFrame, matters: DataFrame) -> DataFrame:
 
 def issue_rows(claimants: DataFrame, matters: DataFrame) -> DataFrame:
     """The six dashboard issues as (issue, severity, n) rows, with the row total R of both tables."""
-    c = _issue_counts(claimants, matters).withColumn("_rows", F.col("_clients") + F.col("_cases"))
+    c = issue_counts(claimants, matters).withColumn("_rows", F.col("_clients") + F.col("_cases"))
     stack = ", ".join(f"'{issue}', '{sev}', CAST({issue} AS BIGINT)" for issue, sev in ISSUES)
     return c.selectExpr(f"stack({len(ISSUES)}, {stack}) AS (issue, severity, n)", "_rows")
 
@@ -275,8 +287,8 @@ def null_rate_alerts(table: DataFrame, columns: tuple[str, ...] = MATTERS_REQUIR
 def reconcile_case_rollups(matters: DataFrame, case_documents: DataFrame, activities: DataFrame,
                            tolerance_days: int = 7) -> DataFrame:
     """Matters whose stored open-document count or last-activity date disagrees with the child tables."""
-    docs = case_documents.groupBy("case_id").agg(F.count_if(F.col("status").isin("Missing", "Pending")).alias("_open_docs"))
-    last = activities.groupBy("case_id").agg(F.max("activity_date").alias("_latest"))
+    docs = documents_per_case(case_documents).select("case_id", (F.col("missing_docs") + F.col("pending_docs")).alias("_open_docs"))
+    last = activities_per_case(activities).select("case_id", F.col("latest").alias("_latest"))
     j = matters.select("case_id", "missing_documents", "last_activity_date").join(docs, "case_id", "left").join(
         last, "case_id", "left")
     epoch = F.lit("1970-01-01").cast("date")

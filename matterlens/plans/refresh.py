@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matterlens.config import AS_OF
-from matterlens.operators import cleaning, quality
+from matterlens.operators import cleaning, dashboard, kpis, quality
 from matterlens.plans import reports
 from matterlens.plans.output import history_dir, output_dir
 from matterlens.schema import TABLES
@@ -110,40 +112,84 @@ def _refreshed_reports() -> dict[str, Callable[..., DataFrame]]:
     return {n: getattr(reports, n) for n in names}
 
 
+def _common_raw_steps(x: Extract) -> list[DataFrame]:
+    """Steps over raw tables that cleaning and the audits take more than once."""
+    return [
+        cleaning.client_crosswalk(x.claimants),
+        cleaning.surviving_clients(x.claimants),
+        quality.issue_counts(x.claimants, x.matters),
+        quality.orphan_rows(x.matters, "client_id", x.claimants, "client_id"),
+        quality.activities_per_case(x.activities),
+        quality.documents_per_case(x.case_documents),
+        kpis.manager_activity(x.activities),
+    ]
+
+
+def _common_cleaned_steps(x: Extract) -> list[DataFrame]:
+    """Counts and joins over cleaned tables that at least two reports start from."""
+    return [
+        kpis.manager_load(x.clean_matters),
+        kpis.stage_counts(x.clean_matters),
+        kpis.completion_counts(x.clean_matters),
+        dashboard.expected_case_value_parts(x.clean_matters),
+        dashboard.monthly_workup_volume(x.clean_matters),
+        dashboard.settlement_vs_quality(x.clean_matters, x.settlements),
+    ]
+
+
+@contextmanager
+def _taken_once(spark: SparkSession, steps: list[DataFrame], pool: ThreadPoolExecutor) -> Iterator[None]:
+    """Keep the results of ``steps`` on the executors' disks; Spark reads them wherever a plan holds the same step."""
+    few_partitions = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"  # else a few rows take every shuffle partition
+    before = spark.conf.get(few_partitions)
+    new = [step for step in steps if step.storageLevel == StorageLevel.NONE]
+    try:
+        spark.conf.set(few_partitions, True)
+        try:
+            for step in new:
+                step.persist(StorageLevel.DISK_ONLY)
+        finally:
+            spark.conf.set(few_partitions, before)
+        list(pool.map(DataFrame.count, new))
+        yield
+    finally:
+        for step in new:
+            step.unpersist()
+
+
 def refresh_reports(spark: SparkSession, source_dir: str, extract: Extract | None = None, out_dir: str | None = None,
                     as_of: dt.date = AS_OF, view_prefix: str = "", parallel_jobs: int = 4) -> DataFrame:
     """Clean, then compute, store and expose every report for one ``as_of``.
 
     Cleaning runs first and its stored tables feed every report that reads
     cleaned data, so the refresh shares one cleaning and each report's plan
-    starts from stored tables.  Audits read the raw tables.  Each report is
-    written to ``<out>/<report>`` and registered as a temporary view of that
-    name.  Reports are small jobs, so up to ``parallel_jobs`` of them are
+    starts from stored tables.  Audits read the raw tables.  Steps that several
+    reports have in common are taken once.  Each report is written to
+    ``<out>/<report>`` and registered as a temporary view of that name.  Reports are small jobs, so up to ``parallel_jobs`` of them are
     submitted at once and Spark schedules their tasks side by side.  Returns
-    (report_name, row_count) per written report.
+    (report_name, row_count) per written report, counted while it is written.
     """
     target = output_dir(spark, out_dir, "refresh_reports", source_dir)
     x = extract if extract is not None else Extract(spark, source_dir, as_of=as_of)
-    clean_extract(spark, source_dir, x, f"{target}/_cleaned", as_of)
-    x.use_cleaned(spark.read.parquet(f"{target}/_cleaned/matters"), spark.read.parquet(f"{target}/_cleaned/clients"))
-    for table in TABLES:
-        x.raw(table)
     jobs = _refreshed_reports()
 
-    def run(name: str) -> None:
+    def run(name: str) -> tuple[DataFrame, int]:
         job = jobs[name]
         takes_as_of = "as_of" in inspect.signature(job).parameters
-        write_table(job(spark, source_dir, x, as_of=as_of) if takes_as_of else job(spark, source_dir, x),
-                    f"{target}/{name}")
-
-    with ThreadPoolExecutor(max_workers=max(parallel_jobs, 1)) as pool:
-        for done in [pool.submit(run, name) for name in jobs]:
-            done.result()
-    stored = {name: spark.read.parquet(f"{target}/{name}") for name in jobs}
-    register_views(stored, view_prefix)
-    return reduce(DataFrame.unionByName, [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count")
-        for name, df in stored.items()])
+        report = job(spark, source_dir, x, as_of=as_of) if takes_as_of else job(spark, source_dir, x)
+        written = Observation()
+        write_table(report.observe(written, F.count(F.lit(1)).alias("row_count")), f"{target}/{name}")
+        return spark.read.schema(report.schema).parquet(f"{target}/{name}"), written.get["row_count"]
+
+    for table in TABLES:
+        x.raw(table)
+    with ThreadPoolExecutor(max_workers=max(parallel_jobs, 1)) as pool, _taken_once(spark, _common_raw_steps(x), pool):
+        clean_extract(spark, source_dir, x, f"{target}/_cleaned", as_of)
+        x.use_cleaned(spark.read.parquet(f"{target}/_cleaned/matters"), spark.read.parquet(f"{target}/_cleaned/clients"))
+        with _taken_once(spark, _common_cleaned_steps(x), pool):
+            stored = dict(zip(jobs, pool.map(run, jobs)))
+    register_views({name: report for name, (report, _) in stored.items()}, view_prefix)
+    return spark.createDataFrame([(name, rows) for name, (_, rows) in stored.items()], "report_name string, row_count bigint")
 
 
 # Reference SQL over the raw tables as views: the load's row counts and the

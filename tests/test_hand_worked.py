@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from matterlens.operators import kpis, pipeline, profiling, quality
+from matterlens.operators import dashboard, kpis, pipeline, profiling, quality
 from matterlens.schema import TABLES
 
 
@@ -144,3 +144,16 @@ def test_namesakes_are_not_duplicates(spark):
 def test_slicers_take_one_value_or_several(spark, wanted):
     matters = table(spark, "matters", [{"case_id": "A", "case_type": "Dog Bite"}, {"case_id": "B", "case_type": "Premises"}])
     assert [r["case_id"] for r in pipeline.slice_cases(matters, case_type=wanted).collect()] == ["A"]
+
+
+def test_activities_without_a_matter_or_a_manager_still_count(spark):
+    day = dt.date(2025, 1, 31)
+    done = [("C1", "M1", day, 30), ("C1", "M1", dt.date(2025, 2, 1), None), (None, "M1", None, 60), ("C9", None, day, 5), ("C9", "M9", day, 5)]
+    activities = table(spark, "activities", [
+        {"case_id": case, "case_manager_id": manager, "activity_date": on, "duration_minutes": minutes} for case, manager, on, minutes in done])
+    managers = table(spark, "case_managers", [{"case_manager_id": "M1", "manager_name": "Ada", "team": "A"}])
+    matters = table(spark, "matters", [{"case_id": "C1", "assigned_case_manager": None}])
+    orphans = dict(rows(quality.orphan_check(table(spark, "claimants", []), matters, activities, table(spark, "settlements", []))))
+    assert orphans == {"cases_orphan_client": 1, "activities_orphan_case": 3, "settlements_orphan_case": 0}
+    assert rows(kpis.manager_productivity(managers, matters, activities)) == [("M1", "Ada", "A", None, None, None, 3, 1.5, 1)]
+    assert [r[1:3] for r in rows(dashboard.team_activity_trend(activities, managers))] == [(None, 1), (dt.date(2025, 1, 1), 1), (dt.date(2025, 2, 1), 1)]

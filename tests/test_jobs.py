@@ -14,7 +14,7 @@ from matterlens.operators import cleaning
 from matterlens.plans import refresh, reports
 from matterlens.schema import TABLES
 from matterlens.sources.extract import ExtractSchemaError, read_table, write_table
-from tests.conftest import ODD, SMALL, assert_same_rows, duck_rows
+from tests.conftest import ODD, SMALL, assert_same_rows, duck_rows, plan_of
 
 
 @pytest.mark.parametrize("source", [SMALL, ODD], ids=["small", "odd"])
@@ -103,6 +103,32 @@ def test_refresh_stores_and_exposes_every_report(spark, scratch):
     assert rerun == counts
 
 
+def test_refresh_takes_common_steps_once_and_counts_while_writing(spark, scratch, monkeypatch):
+    plans = {}
+
+    def write_and_note(df, path, **options):
+        plans[os.path.basename(path)] = plan_of(df)
+        write_table(df, path, **options)
+
+    monkeypatch.setattr(refresh, "write_table", write_and_note)
+    counted = refresh.refresh_reports(spark, ODD, out_dir=scratch)
+    for name in ("clients", "cleaning_report", "integrity_scorecard", "issue_summary", "quality_scorecard", "orphan_check",
+                 "reconcile_case_rollups", "missing_documents_worklist", "manager_productivity", "manager_scorecard",
+                 "team_activity_trend", "funnel_summary", "case_mix", "expected_case_value_total", "capacity_gap", "settlement_trend_line"):
+        assert "InMemoryTableScan" in plans[name], name
+    assert "FileScan" not in plan_of(counted)
+    assert {r["report_name"]: r["row_count"] for r in counted.collect()} == {name: spark.table(name).count() for name in refresh._refreshed_reports()}
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_refresh_of_an_extract_without_rows_counts_none(spark, scratch):
+    for name, schema in TABLES.items():
+        write_table(spark.createDataFrame([], schema), f"{scratch}/empty/{name}.parquet")
+    counts = {r["report_name"]: r["row_count"] for r in refresh.refresh_reports(spark, f"{scratch}/empty", out_dir=f"{scratch}/out").collect()}
+    assert counts == {name: spark.table(name).count() for name in refresh._refreshed_reports()}
+    assert counts["slice_cases"] == counts["case_mix"] == 0 and counts["issue_summary"] == 6
+
+
 def test_issue_trend_reads_the_whole_history(spark, scratch):
     earlier = dt.date(2025, 5, 31)
     refresh.quality_audit_snapshot(spark, ODD, out_dir=scratch, snapshot_date=earlier)
