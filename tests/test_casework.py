@@ -58,6 +58,18 @@ def test_names_to_compare_are_not_broadcast(spark, scratch):
     assert found.count() == 36 and "BroadcastExchange" not in plan_of(found)
 
 
+def test_a_date_or_phone_of_one_client_is_not_compared(spark):
+    # Made up for the test: equal ids twice, phones with leading zeros, and clients who share a date, a phone or nothing.
+    people = [("L1", "Ann", "Lee", D(1980, 1, 1), "001-010-2030"), ("L1", "Ann", "Lee", D(1980, 1, 1), "001-010-2030"),
+              ("L2", "Anne", "Lee", D(1980, 1, 1), "+1 001 010 2031"), ("L3", "An", "Lee", D(1981, 1, 1), "0010102031"),
+              ("L4", "Ann", "Lee", D(1982, 1, 1), "10102031"), ("L5", "Ann", "Lee", None, None), ("L6", None, "Lee", D(1980, 1, 1), None)]
+    clients = spark.createDataFrame([(i, a, b, born, None, None, phone, None, None, None, None) for i, a, b, born, phone in people], CLAIMANTS)
+    found = matching.client_match_review(clients)
+    assert sorted(map(tuple, found.collect())) == [("L1", "L2", 1, True, False), ("L2", "L3", 2, False, True)]
+    assert "LeftAnti" in plan_of(found)
+    assert matching.client_match_review(clients.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("source", [SMALL, ODD], ids=["small", "odd"])
 def test_quarantine_stores_every_row_once(spark, scratch, source):
     names, expected = duck_rows(quarantine.QUARANTINE_EXTRACT_SQL, source)
